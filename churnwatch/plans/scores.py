@@ -49,3 +49,69 @@ def action_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, root: str, bins: int = 25) -> DataFrame:
     return reports.score_histogram(_current(spark, root), bins)
+
+
+# Reference SQL (DuckDB) of the jobs above; the tests compare each job with it.
+
+_BAND = ("CASE WHEN risk_probability >= 0.65 THEN 'high' WHEN risk_probability >= 0.35 THEN 'medium' "
+         "ELSE 'low' END")
+_ACTION = ("CASE {b} WHEN 'low' THEN 'monitor normally' WHEN 'medium' THEN 'proactive follow-up' "
+           "ELSE 'urgent retention/escalation review' END").format(b=_BAND)
+
+RISK_BAND_SQL = f"""
+SELECT scoring_run, batch_id, customer_id, risk_probability, {_BAND} AS risk_category FROM risk_scores"""
+
+RECOMMENDED_ACTION_SQL = f"""
+SELECT scoring_run, batch_id, customer_id, risk_probability, {_BAND} AS risk_category,
+       {_ACTION} AS recommended_action FROM risk_scores"""
+
+CURRENT_BATCH_SCORES_SQL = """
+WITH runs AS (SELECT batch_id, scoring_run, max(scored_at) AS last_at FROM risk_scores GROUP BY batch_id, scoring_run),
+latest AS (SELECT batch_id, scoring_run FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY last_at DESC, scoring_run DESC) AS rn FROM runs)
+  WHERE rn = 1)
+SELECT s.scoring_run, s.batch_id, s.customer_id, s.risk_probability, s.model_version, s.scored_at
+FROM risk_scores s JOIN latest l ON s.batch_id = l.batch_id AND s.scoring_run = l.scoring_run"""
+
+PORTFOLIO_SUMMARY_SQL = f"""
+WITH cur AS ({CURRENT_BATCH_SCORES_SQL})
+SELECT batch_id, count(*) AS accounts_scored, count(*) FILTER (WHERE risk_probability >= 0.65) AS high_risk_accounts,
+       avg(risk_probability) AS mean_probability
+FROM cur GROUP BY batch_id"""
+
+BAND_DISTRIBUTION_SQL = f"""
+WITH cur AS ({CURRENT_BATCH_SCORES_SQL}),
+banded AS (SELECT batch_id, {_BAND} AS risk_category FROM cur),
+grid AS (SELECT DISTINCT batch_id, b.risk_category FROM cur,
+         (VALUES ('low'), ('medium'), ('high')) b(risk_category)),
+tot AS (SELECT batch_id, count(*) AS n FROM cur GROUP BY batch_id)
+SELECT g.batch_id, g.risk_category, count(x.batch_id) AS accounts, count(x.batch_id) / max(t.n)::DOUBLE AS share
+FROM grid g JOIN tot t ON g.batch_id = t.batch_id
+LEFT JOIN banded x ON x.batch_id = g.batch_id AND x.risk_category = g.risk_category
+GROUP BY g.batch_id, g.risk_category"""
+
+TOP_RISK_ACCOUNTS_SQL = f"""
+WITH cur AS ({CURRENT_BATCH_SCORES_SQL}),
+ranked AS (SELECT batch_id, customer_id, risk_probability,
+                  row_number() OVER (PARTITION BY batch_id ORDER BY risk_probability DESC, customer_id) AS rank
+           FROM cur)
+SELECT batch_id, rank::INTEGER AS rank, customer_id, risk_probability, {_BAND} AS risk_category,
+       {_ACTION} AS recommended_action
+FROM ranked WHERE rank <= 25"""
+
+ACTION_SUMMARY_SQL = f"""
+WITH cur AS ({CURRENT_BATCH_SCORES_SQL})
+SELECT batch_id, {_BAND} AS risk_category, {_ACTION} AS recommended_action, count(*) AS accounts
+FROM cur GROUP BY ALL"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH cur AS ({CURRENT_BATCH_SCORES_SQL}),
+r AS (SELECT batch_id, min(risk_probability) AS mn, max(risk_probability) AS mx FROM cur GROUP BY batch_id),
+e AS (SELECT batch_id, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM r),
+b AS (SELECT batch_id, i AS bin, lo + i * ((hi - lo) / 25) AS lower, lo + (i + 1) * ((hi - lo) / 25) AS upper, hi
+      FROM e, range(25) t(i))
+SELECT b.batch_id, b.bin::INTEGER AS bin, b.lower, b.upper, count(c.risk_probability) AS rows
+FROM b LEFT JOIN cur c ON c.batch_id = b.batch_id AND c.risk_probability >= b.lower
+     AND (c.risk_probability < b.upper OR (b.bin = 24 AND c.risk_probability <= b.hi))
+GROUP BY b.batch_id, b.bin, b.lower, b.upper"""

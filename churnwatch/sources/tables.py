@@ -88,9 +88,13 @@ class Tables:
         """The labelled account table, typed by name, NaN as null."""
         return load_accounts(self.spark, table_path(self.root, "risk_accounts"))
 
+    def accounts_as_stored(self) -> DataFrame:
+        """The labelled account table with values exactly as stored (NaN kept)."""
+        return self.raw("risk_accounts")
+
     def scoring_batches(self) -> DataFrame:
-        """Upload batches with account columns typed by name, NaN as null."""
-        return type_account_columns(self.raw("scoring_batches"))
+        """Upload batches as stored; operators treat NaN as missing where it matters."""
+        return self.raw("scoring_batches")
 
     def risk_scores(self) -> DataFrame:
         return self.raw("risk_scores")
