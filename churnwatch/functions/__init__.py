@@ -2,6 +2,7 @@
 
 from churnwatch.functions.exprs import (
     action_of,
+    count_at_or_below_sql,
     band_of,
     check_band_thresholds,
     finite_or_null,
@@ -12,5 +13,6 @@ from churnwatch.functions.exprs import (
     rint6,
     round6,
     safe_div,
+    sql_double,
     z,
 )

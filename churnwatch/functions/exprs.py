@@ -102,3 +102,20 @@ def keyed_int(seed: int, purpose: str, low: int, high: int, *cols) -> Column:
     """A uniform integer in [low, high], inclusive."""
     u = keyed_uniform(seed, purpose, *cols)
     return (F.floor(u * F.lit(high - low + 1)) + F.lit(low)).cast("bigint")
+
+
+def sql_double(v: float) -> str:
+    """A double as a Spark SQL literal."""
+    v = float(v)
+    if math.isnan(v):
+        return "double('NaN')"
+    if math.isinf(v):
+        return "double('inf')" if v > 0 else "double('-inf')"
+    return repr(v) + "D"
+
+
+def count_at_or_below_sql(column: str, bounds, strict: bool = False) -> str:
+    """SQL: how many of ``bounds`` are <= the column value (< when ``strict``); null when the value is null."""
+    op = "<" if strict else "<="
+    terms = " + ".join(f"CASE WHEN {sql_double(b)} {op} `{column}` THEN 1 ELSE 0 END" for b in bounds) or "0"
+    return f"CASE WHEN `{column}` IS NULL THEN NULL ELSE {terms} END"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from churnwatch.columns import CATEGORICAL_COLUMNS, ID, LABEL, NUMERIC_COLUMNS
-from churnwatch.functions import finite_or_null
+from churnwatch.functions import finite_or_null, sql_double
 from churnwatch.operators.quantiles import approx_quantiles, exact_quantiles
 
 DECILES = [i / 10 for i in range(11)]
@@ -85,11 +85,13 @@ class NumericEdges:
 
     def bin_expr(self, x: Column) -> Column:
         """Right-closed bin index: the number of inner edges strictly below x; null when x is missing."""
-        x = finite_or_null(x.cast("double"))
-        idx = F.lit(0)
-        for e in self.inner:
-            idx = idx + F.when(x > F.lit(float(e)), F.lit(1)).otherwise(F.lit(0))
-        return F.when(x.isNotNull(), idx)
+        return F.expr(self.bin_sql())
+
+    def bin_sql(self) -> str:
+        x = f"CAST(`{self.feature}` AS DOUBLE)"
+        x = f"(CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN NULL ELSE {x} END)"
+        terms = " + ".join(f"CASE WHEN {x} > {sql_double(e)} THEN 1 ELSE 0 END" for e in self.inner) or "0"
+        return f"CASE WHEN {x} IS NULL THEN NULL ELSE {terms} END"
 
 
 def fit_numeric_edges(baseline: DataFrame, columns=NUMERIC_COLUMNS, exact: bool = True,
@@ -129,15 +131,13 @@ def fit_numeric_edges(baseline: DataFrame, columns=NUMERIC_COLUMNS, exact: bool
         e, fb = edges[c]
         inner = e[1:-1] if e else []
         bins[c] = inner
-    # Baseline rows per bin, one pass over all columns.
+    # Baseline rows per bin, one long-format pass over all columns.
     provisional = {c: NumericEdges(c, bins[c], edges[c][1], [], stats[c]["n"] or 0, 0) for c in columns}
-    aggs = []
-    for c in columns:
-        b = provisional[c].bin_expr(F.col(c))
-        aggs += [F.count_if(b == j).alias(f"{c}__{j}") for j in range(len(bins[c]) + 1)]
-    row = baseline.agg(*aggs).collect()[0] if aggs else {}
+    found = {}
+    for r in long_counts(baseline, provisional, [], []).where(F.col("key").isNotNull()).collect():
+        found[(r["feature"], int(r["key"]))] = r["rows"]
     for c in columns:
-        counts = [row[f"{c}__{j}"] for j in range(len(bins[c]) + 1)]
+        counts = [found.get((c, j), 0) for j in range(len(bins[c]) + 1)]
         s = stats[c]
         distinct = 0 if not s["n"] else (1 if s["min"] == s["max"] else 2)
         out[c] = NumericEdges(c, bins[c], edges[c][1], counts, s["n"] or 0, distinct)
@@ -149,35 +149,23 @@ def edges_table(spark: SparkSession, edges: dict[str, NumericEdges]) -> DataFram
     return spark.createDataFrame(rows, "feature string, edges array<double>, fallback boolean")
 
 
-def numeric_bin_aggs(edges: dict[str, NumericEdges]) -> list[Column]:
-    """Aggregates counting current rows per (column, bin) and non-missing rows per column."""
-    aggs = []
+def numeric_baseline(edges: dict[str, NumericEdges]) -> "DriftBaseline":
+    shares = {}
     for c, e in edges.items():
-        b = e.bin_expr(F.col(c))
-        aggs.append(F.count(finite_or_null(F.col(c).cast("double"))).alias(f"n__{c}"))
-        aggs += [F.count_if(b == j).alias(f"c__{c}__{j}") for j in range(len(e.inner) + 1)]
-    return aggs
-
-
-def numeric_psi_expr(e: NumericEdges) -> Column:
-    """PSI of one column from the aggregated current counts; 0 when not computable."""
-    if not e.usable:
-        return F.lit(0.0)
-    n = F.col(f"n__{e.feature}")
-    total = F.lit(0.0)
-    for j, bc in enumerate(e.base_counts):
-        share = F.col(f"c__{e.feature}__{j}") / n
-        total = total + _psi_term_col(share, F.lit(bc / e.base_n))
-    return F.when(n > 0, total).otherwise(F.lit(0.0))
-
-
-def numeric_psi(current: DataFrame, edges: dict[str, NumericEdges], group_cols=()) -> DataFrame:
-    """(group..., feature, psi_score) for every numeric column."""
-    group_cols = list(group_cols)
-    agg = current.groupBy(*group_cols).agg(*numeric_bin_aggs(edges))
-    rows = F.array(*[F.struct(F.lit(c).alias("feature"), numeric_psi_expr(e).alias("psi_score"))
-                     for c, e in edges.items()])
-    return agg.select(*group_cols, F.inline(rows))
+        if e.usable:
+            for j, n in enumerate(e.base_counts):
+                shares[(c, str(j))] = n / e.base_n
+    return DriftBaseline(edges, (), shares)
+
+
+def numeric_psi(current: DataFrame, edges: dict[str, NumericEdges]) -> DataFrame:
+    """(feature, psi_score) for every numeric column; 0 when the baseline or current side has too few values."""
+    base = numeric_baseline(edges)
+    psi = psi_from_long_counts(long_counts(current, edges, [], []), base, [])
+    names = current.sparkSession.createDataFrame([(c,) for c in edges], "feature string")
+    # One row per numeric column.
+    return (F.broadcast(names).join(psi, ["feature"], "left")
+            .select("feature", F.coalesce(F.col("psi_score"), F.lit(0.0)).alias("psi_score")))
 
 
 def category_counts(df: DataFrame, columns, group_cols=()) -> DataFrame:
@@ -372,11 +360,11 @@ def drift_by_batch(baseline: DataFrame, batches: DataFrame, batch_col: str = "ba
 
 def long_keys(df: DataFrame, edges: dict[str, NumericEdges], categorical, group_cols) -> DataFrame:
     """One row per input row and account column: (group..., feature, kind, key); numeric keys are bin numbers."""
-    items = [F.struct(F.lit(c).alias("feature"), F.lit("numeric").alias("kind"),
-                      e.bin_expr(F.col(c)).cast("string").alias("key")) for c, e in edges.items()]
-    items += [F.struct(F.lit(c).alias("feature"), F.lit("categorical").alias("kind"),
-                       F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias("key")) for c in categorical]
-    return (df.select(*group_cols, F.explode(F.array(*items)).alias("kv"))
+    items = [f"named_struct('feature', '{c}', 'kind', 'numeric', 'key', CAST({e.bin_sql()} AS STRING))"
+             for c, e in edges.items()]
+    items += [f"named_struct('feature', '{c}', 'kind', 'categorical', 'key', "
+              f"coalesce(CAST(`{c}` AS STRING), '{MISSING}'))" for c in categorical]
+    return (df.select(*group_cols, F.expr(f"explode(array({', '.join(items)}))").alias("kv"))
             .select(*group_cols, "kv.feature", "kv.kind", "kv.key"))
 
 
@@ -405,11 +393,7 @@ class DriftBaseline:
 def fit_drift_baseline(baseline: DataFrame, numeric=NUMERIC_COLUMNS, categorical=CATEGORICAL_COLUMNS,
                        exact: bool = True) -> DriftBaseline:
     edges = fit_numeric_edges(baseline, numeric, exact=exact)
-    shares = {}
-    for c, e in edges.items():
-        if e.usable:
-            for j, n in enumerate(e.base_counts):
-                shares[(c, str(j))] = n / e.base_n
+    shares = dict(numeric_baseline(edges).shares)
     cats = fit_category_baseline(baseline, categorical)
     shares.update(cats.shares)
     return DriftBaseline(edges, tuple(categorical), shares)

@@ -21,7 +21,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwatch.functions import finite_or_null
+from churnwatch.functions import count_at_or_below_sql, finite_or_null
 
 DEFAULT_ACCURACY = 100_000
 
@@ -88,19 +88,31 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCUR
 
 def _order_statistics(data: DataFrame, stats, probs, brackets) -> dict:
     """Exact 0-based order statistics needed for the quantiles, found inside the brackets."""
-    # Rows strictly below each bracket.
-    below = data.agg(*[F.count_if(F.col(c) < F.lit(lo)).alias(f"b__{c}__{j}")
-                       for c, j, lo, _ in brackets]).collect()[0]
+    # Rows strictly below each bracket: per row and column, m = the number of
+    # bracket starts at or below the value; a row is below start j exactly when
+    # m < j + 1 with the starts sorted.  One small histogram of m per column.
+    names = list(dict.fromkeys(b[0] for b in brackets))
+    starts = {c: sorted(lo for cc, _, lo, _ in brackets if cc == c) for c in names}
+    items = ", ".join(f"named_struct('column', '{c}', 'm', {count_at_or_below_sql(c, starts[c])})" for c in names)
+    hist = (data.select(F.expr(f"explode(array({items}))").alias("kv")).select("kv.column", "kv.m")
+            .where(F.col("m").isNotNull()).groupBy("column", "m").agg(F.count(F.lit(1)).alias("rows")).collect())
+    below_m = {}
+    for r in hist:
+        below_m.setdefault(r["column"], {})[r["m"]] = r["rows"]
+
+    def rows_below(c: str, lo: float) -> int:
+        j = starts[c].index(lo)  # first start equal to lo: rows below it have m <= j
+        return sum(v for m, v in below_m.get(c, {}).items() if m <= j)
+
     wanted = []  # (column, bracket index, rank within bracket, 0-based global position)
     for c, j, lo, hi in brackets:
         n = stats[c]["n"]
-        offset = below[f"b__{c}__{j}"]
+        offset = rows_below(c, lo)
         for pos in set(_positions(probs[j], n)[:2]):
             wanted.append((c, j, pos - offset, pos))
     # Long rows (column, value) joined to the small bracket table: only values
     # inside a bracket survive, a few per hundred thousand rows.
     spark = data.sparkSession
-    names = list(dict.fromkeys(b[0] for b in brackets))
     long = data.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                            for c in names])).alias("kv")).select("kv.column", "kv.value")
     table = spark.createDataFrame([(c, j, lo, hi) for c, j, lo, hi in brackets],
