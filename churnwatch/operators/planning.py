@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwatch.session import checkpoint_root
-
 # Statistics tables up to this many rows are broadcast to the executors.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint a derived statistics table to the shared checkpoint folder and count it.
+    """Compute a derived statistics table once, keep it, and count it.
 
-    The checkpoint cuts lineage, so a lost executor never recomputes the
-    aggregate, and the exact row count decides whether to broadcast it.
+    The exact row count decides whether to broadcast it.  Lost blocks are
+    recomputed from the (short) lineage of the aggregate.
     """
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return df, df.count()
 
 

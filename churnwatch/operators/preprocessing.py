@@ -156,9 +156,15 @@ def fit_preprocessor(df: DataFrame, exact: bool = True) -> FittedPreprocessor:
     feats = account_features(df)
     medians = fit_medians(feats, exact=exact)
     scaling = fit_standardize(feats, medians)
-    modes = {r["feature"]: r["mode"] for r in modes_table(df).collect()}
-    slots = one_hot_table(df, modes).orderBy("slot").collect()
-    categories = [(r["feature"], r["category"]) for r in slots]
+    # Modes and indicator slots from one count per (column, value): the mode
+    # is itself an observed value, so filling nulls adds no category.
+    counts = category_counts(df).where(F.col("value").isNotNull()).collect()
+    modes, values = {}, {c: [] for c in CATEGORICAL_COLUMNS}
+    for c in CATEGORICAL_COLUMNS:
+        own = [(r["rows"], r["value"]) for r in counts if r["feature"] == c]
+        modes[c] = min(own, key=lambda t: (-t[0], t[1].encode("utf-8")))[1] if own else None
+        values[c] = sorted((v for _, v in own), key=lambda v: v.encode("utf-8"))
+    categories = [(c, v) for c in CATEGORICAL_COLUMNS for v in values[c]]
     return FittedPreprocessor(medians=medians, scaling=scaling, modes=modes, categories=categories)
 
 

@@ -51,29 +51,28 @@ def correlation_matrix(df: DataFrame, columns=NUMERIC_COLUMNS + (LABEL,)) -> Dat
     """Pearson r for every ordered pair over rows where both values are present and finite.
 
     Each row is exploded into its column pairs and co-moments are aggregated
-    per pair, so the plan stays small for any number of columns and the
-    aggregation combines map-side.
+    per pair in one pass, so the plan stays small for any number of columns
+    and the aggregation combines map-side.
     """
     columns = list(columns)
-    vals = {c: finite_or_null(F.col(c).cast("double")) for c in columns}
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    items = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), vals[a].alias("x"), vals[b].alias("y"))
-                                for k, (a, b) in enumerate(pairs)]))
-    long = df.select(items.alias("p")).select("p.k", "p.x", "p.y")
+    clean = df.select(*[finite_or_null(F.col(c).cast("double")).alias(f"_v{i}") for i, c in enumerate(columns)])
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    items = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"_v{i}").alias("x"), F.col(f"_v{j}").alias("y"))
+                                for k, (i, j) in enumerate(pairs)]))
+    long = clean.select(items.alias("p")).select("p.k", "p.x", "p.y")
     # regr_* aggregates skip rows where either side is null: pairwise deletion.
     stats = long.groupBy("k").agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("xx"),
                                   F.regr_syy("y", "x").alias("yy"), F.regr_sxy("y", "x").alias("xy"))
-    names = df.sparkSession.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)],
-                                            "k int, a string, b string")
+    # Both orientations of every pair point at the same co-moments.
+    names = [(k, columns[i], columns[j]) for k, (i, j) in enumerate(pairs)]
+    names += [(k, columns[j], columns[i]) for k, (i, j) in enumerate(pairs) if i != j]
+    table = df.sparkSession.createDataFrame(names, "k int, column_a string, column_b string")
     r = F.when((F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0),
                F.try_divide(F.col("xy"), F.sqrt(F.col("xx") * F.col("yy"))))
-    r = F.when((F.col("a") == F.col("b")) & r.isNotNull(), F.lit(1.0)).otherwise(
+    r = F.when((F.col("column_a") == F.col("column_b")) & r.isNotNull(), F.lit(1.0)).otherwise(
         F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-    # One row per column pair.
-    joined = F.broadcast(names).join(stats, ["k"], "left").select("a", "b", r.alias("r"))
-    mirrored = joined.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    both = joined.unionByName(mirrored)
-    return both.select(F.col("a").alias("column_a"), F.col("b").alias("column_b"), "r")
+    # One row per column pair on both sides of the join.
+    return F.broadcast(table).join(stats, ["k"], "left").select("column_a", "column_b", r.alias("r"))
 
 
 def top_risk_indicators(corr: DataFrame, label: str = LABEL) -> DataFrame:

@@ -42,38 +42,41 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCUR
     """Linear-interpolation quantiles of each column over its finite non-null values.
 
     Returns ``{column: {"n": n, "min": m, "max": M, "q": [q_p for p in probs]}}``
-    with ``q`` None when the column has no value.
+    with ``q`` None when the column has no value.  Two Spark actions in all.
     """
     columns = list(columns)
     probs = [float(p) for p in probs]
     data = _finite(df, columns)
     eps = 1.0 / accuracy
-    counts = data.agg(*[F.count(c).alias(c) for c in columns]).collect()[0]
-    smallest = max(1, min([counts[c] for c in columns if counts[c]] or [1]))
-    # Bracket every needed order statistic with approximate quantiles; the
-    # margin covers the sketch's rank error and the p * n versus p * (n - 1) gap.
-    margin = 3 * eps + 2.0 / smallest
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
+    # Narrow brackets hold the wanted order statistics once n >= accuracy (the
+    # sketch's rank error is below n / accuracy); wide ones serve smaller columns.
+    narrow = [(max(0.0, p - 5 * eps), min(1.0, p + 5 * eps)) for p in probs]
+    wide = [(max(0.0, p - WIDE), min(1.0, p + WIDE)) for p in probs]
     aggs = []
     for c in columns:
-        aggs += [F.min(c).alias(f"min__{c}"), F.max(c).alias(f"max__{c}"),
-                 F.percentile_approx(c, lows, accuracy).alias(f"lo__{c}"),
-                 F.percentile_approx(c, highs, accuracy).alias(f"hi__{c}")]
+        aggs += [F.count(c).alias(f"n__{c}"), F.min(c).alias(f"min__{c}"), F.max(c).alias(f"max__{c}"),
+                 F.percentile_approx(c, [x for b in narrow for x in b], accuracy).alias(f"nb__{c}"),
+                 F.percentile_approx(c, [x for b in wide for x in b], accuracy).alias(f"wb__{c}")]
     first = data.agg(*aggs).collect()[0]
     stats = {}
     brackets = []  # (column, index, lo, hi)
     for c in columns:
-        n = counts[c]
-        stats[c] = {"n": n, "min": first[f"min__{c}"], "max": first[f"max__{c}"], "q": [None] * len(probs)}
+        n = first[f"n__{c}"]
+        lo_all, hi_all = first[f"min__{c}"], first[f"max__{c}"]
+        stats[c] = {"n": n, "min": lo_all, "max": hi_all, "q": [None] * len(probs)}
         if not n:
             continue
-        for j in range(len(probs)):
-            lo, hi = first[f"lo__{c}"][j], first[f"hi__{c}"][j]
-            if lows[j] == 0.0:
-                lo = first[f"min__{c}"]
-            if highs[j] == 1.0:
-                hi = first[f"max__{c}"]
+        for j, p in enumerate(probs):
+            if n >= accuracy:
+                lo, hi = first[f"nb__{c}"][2 * j], first[f"nb__{c}"][2 * j + 1]
+            elif n * WIDE >= 4:
+                lo, hi = first[f"wb__{c}"][2 * j], first[f"wb__{c}"][2 * j + 1]
+            else:
+                lo, hi = lo_all, hi_all
+            if p - (5 * eps if n >= accuracy else WIDE) <= 0.0:
+                lo = lo_all
+            if p + (5 * eps if n >= accuracy else WIDE) >= 1.0:
+                hi = hi_all
             brackets.append((c, j, float(lo), float(hi)))
     if not brackets:
         return stats
@@ -86,71 +89,53 @@ def exact_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCUR
     return stats
 
 
+WIDE = 0.01
+
+
 def _order_statistics(data: DataFrame, stats, probs, brackets) -> dict:
-    """Exact 0-based order statistics needed for the quantiles, found inside the brackets."""
-    # Rows strictly below each bracket: per row and column, m = the number of
-    # bracket starts at or below the value; a row is below start j exactly when
-    # m < j + 1 with the starts sorted.  One small histogram of m per column.
+    """Exact 0-based order statistics needed for the quantiles, found inside the brackets in one query."""
+    spark = data.sparkSession
     names = list(dict.fromkeys(b[0] for b in brackets))
-    starts = {c: sorted(lo for cc, _, lo, _ in brackets if cc == c) for c in names}
+    starts = {c: sorted(set(lo for cc, _, lo, _ in brackets if cc == c)) for c in names}
+    # Rows strictly below a bracket start s_k are the rows whose count of starts
+    # at or below them is at most k: a small histogram per column.
     items = ", ".join(f"named_struct('column', '{c}', 'm', {count_at_or_below_sql(c, starts[c])})" for c in names)
     hist = (data.select(F.expr(f"explode(array({items}))").alias("kv")).select("kv.column", "kv.m")
-            .where(F.col("m").isNotNull()).groupBy("column", "m").agg(F.count(F.lit(1)).alias("rows")).collect())
-    below_m = {}
-    for r in hist:
-        below_m.setdefault(r["column"], {})[r["m"]] = r["rows"]
-
-    def rows_below(c: str, lo: float) -> int:
-        j = starts[c].index(lo)  # first start equal to lo: rows below it have m <= j
-        return sum(v for m, v in below_m.get(c, {}).items() if m <= j)
-
-    wanted = []  # (column, bracket index, rank within bracket, 0-based global position)
-    for c, j, lo, hi in brackets:
-        n = stats[c]["n"]
-        offset = rows_below(c, lo)
-        for pos in set(_positions(probs[j], n)[:2]):
-            wanted.append((c, j, pos - offset, pos))
-    # Long rows (column, value) joined to the small bracket table: only values
-    # inside a bracket survive, a few per hundred thousand rows.
-    spark = data.sparkSession
+            .where(F.col("m").isNotNull()).groupBy("column", "m").agg(F.count(F.lit(1)).alias("rows")))
+    wanted = []
+    for c, j, lo, _ in brackets:
+        for pos in set(_positions(probs[j], stats[c]["n"])[:2]):
+            wanted.append((c, j, starts[c].index(lo), pos))
+    want = spark.createDataFrame(wanted, "column string, bracket int, k int, pos bigint")
+    # Bounded by columns x quantiles.
+    offsets = (hist.join(F.broadcast(want.select("column", "bracket", "k").distinct()), ["column"])
+               .where(F.col("m") <= F.col("k")).groupBy("column", "bracket").agg(F.sum("rows").alias("below")))
     long = data.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                            for c in names])).alias("kv")).select("kv.column", "kv.value")
     table = spark.createDataFrame([(c, j, lo, hi) for c, j, lo, hi in brackets],
                                   "column string, bracket int, lo double, hi double")
-    # One row per (column, quantile): a bounded broadcast.
+    # Only values inside a bracket survive, a few per hundred thousand rows on large columns.
     inside = (long.join(F.broadcast(table), ["column"])
               .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-              .select("column", "bracket", "value"))
-    counts = inside.groupBy("column", "bracket", "value").agg(F.count(F.lit(1)).alias("rows"))
+              .groupBy("column", "bracket", "value").agg(F.count(F.lit(1)).alias("rows")))
     w = Window.partitionBy("column", "bracket").orderBy("value")
-    ranked = counts.select("column", "bracket", "value",
-                           (F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
-                           "rows")
-    ranked = ranked.fillna(0, subset=["before"])
-    want_df = data.sparkSession.createDataFrame(
-        [(c, j, int(r), int(pos)) for c, j, r, pos in wanted],
-        "column string, bracket int, local bigint, pos bigint")
-    picks = (ranked.join(F.broadcast(want_df), ["column", "bracket"])
-             .where((F.col("local") >= F.col("before")) & (F.col("local") < F.col("before") + F.col("rows")))
+    ranked = inside.select("column", "bracket", "value", "rows",
+                           F.coalesce(F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0)).alias("before"))
+    placed = ranked.join(F.broadcast(offsets), ["column", "bracket"], "left").select(
+        "column", "bracket", "value", (F.coalesce("below", F.lit(0)) + F.col("before")).alias("first"),
+        (F.coalesce("below", F.lit(0)) + F.col("before") + F.col("rows")).alias("end"))
+    picks = (placed.join(F.broadcast(want.select("column", "bracket", "pos")), ["column", "bracket"])
+             .where((F.col("pos") >= F.col("first")) & (F.col("pos") < F.col("end")))
              .select("column", "pos", "value").collect())
     found = {(r["column"], r["pos"]): r["value"] for r in picks}
-    missing = [(c, pos) for c, _, _, pos in wanted if (c, pos) not in found]
-    if missing:
-        # The sketch missed its guarantee (tiny inputs only); widen to the whole column.
-        for c, pos in missing:
+    for c, _, _, pos in wanted:
+        if (c, pos) not in found:
+            # The sketch missed its guarantee; rank the whole column instead.
             found[(c, pos)] = _order_statistic_full(data, c, pos)
     return found
 
 
-def _order_statistic_full(data: DataFrame, c: str, pos: int) -> float:
-    counts = data.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.orderBy(c)
-    ranked = counts.select(c, F.coalesce(F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                                         F.lit(0)).alias("before"), "rows")
-    row = ranked.where((F.lit(pos) >= F.col("before")) & (F.lit(pos) < F.col("before") + F.col("rows"))).first()
-    return row[c]
-
-
 def approx_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCURACY) -> dict:
     """Approximate quantiles in bounded memory: data values within n / accuracy ranks of p * n."""
     columns = list(columns)

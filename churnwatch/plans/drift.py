@@ -203,9 +203,10 @@ j AS (SELECT {''.join(f'p.{x}, ' for x in key_cols)}p.feature, p.category,
 CATEGORICAL_PSI_SQL = _categorical_psi_sql(_CURRENT) + """
 SELECT feature, sum((cs - bs) * ln(cs / bs)) AS psi_score FROM j GROUP BY feature"""
 
-CATEGORY_SHIFT_SQL = _categorical_psi_sql(_CURRENT) + """
-SELECT feature, category, ref AS reference_value, cur AS current_value, cur - ref AS absolute_change,
-       sum((cs - bs) * ln(cs / bs)) OVER (PARTITION BY feature) AS psi_score FROM j"""
+CATEGORY_SHIFT_SQL = _categorical_psi_sql(_CURRENT) + """,
+psi AS (SELECT feature, sum((cs - bs) * ln(cs / bs)) AS psi_score FROM j GROUP BY feature)
+SELECT feature, category, ref AS reference_value, cur AS current_value, cur - ref AS absolute_change, psi_score
+FROM j JOIN psi USING (feature)"""
 
 MEAN_SHIFT_SQL = f"""
 WITH b AS (SELECT feature, avg(x) AS r FROM ({_long_numeric('risk_accounts')}) GROUP BY feature),
