@@ -192,10 +192,13 @@ def category_shift(baseline: DataFrame, current: DataFrame, columns=CATEGORICAL_
     b = F.coalesce(F.col("b"), F.lit(0.0))
     c = F.coalesce(F.col("c"), F.lit(0.0))
     term = _psi_term_col(F.coalesce(F.col("c"), F.lit(FLOOR)), F.coalesce(F.col("b"), F.lit(FLOOR)))
-    from pyspark.sql import Window
-    w = Window.partitionBy("feature")
-    return both.select("feature", "category", b.alias("reference_value"), c.alias("current_value"),
-                       (c - b).alias("absolute_change"), F.sum(term).over(w).alias("psi_score"))
+    rows = both.select("feature", "category", b.alias("reference_value"), c.alias("current_value"),
+                       (c - b).alias("absolute_change"), term.alias("_term"))
+    # Terms are added in category order, so every evaluation gives the same PSI.
+    items = F.array_sort(F.collect_list(F.struct("category", "_term")))
+    psi = rows.groupBy("feature").agg(
+        F.aggregate(items, F.lit(0.0), lambda acc, x: acc + x["_term"]).alias("psi_score"))
+    return rows.join(psi, ["feature"]).drop("_term")
 
 
 def categorical_psi(baseline: DataFrame, current: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
