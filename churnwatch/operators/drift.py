@@ -163,8 +163,8 @@ def numeric_psi(current: DataFrame, edges: dict[str, NumericEdges]) -> DataFrame
     base = numeric_baseline(edges)
     psi = psi_from_long_counts(long_counts(current, edges, [], []), base, [])
     names = current.sparkSession.createDataFrame([(c,) for c in edges], "feature string")
-    # One row per numeric column.
-    return (F.broadcast(names).join(psi, ["feature"], "left")
+    # One row per numeric column on both sides.
+    return (names.join(F.broadcast(psi), ["feature"], "left")
             .select("feature", F.coalesce(F.col("psi_score"), F.lit(0.0)).alias("psi_score")))
 
 
