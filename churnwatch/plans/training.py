@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,23 +55,29 @@ def train_risk_models(spark: SparkSession, root: str, settings: models.ModelSett
 
     session = _session_id()
     prep = fit_preprocessor(train)
-    fitted, runs = {}, []
-    for i, name in enumerate(models.MODEL_NAMES):
+
+    def fit_one(i: int, name: str):
         started = datetime.now(timezone.utc)
         model, _ = models.fit_model(train, name, settings, prep)
         run_id = session * 10 + i + 1
-        path = f"{out}/runs/{run_id}/model"
-        fitted[name] = (model, run_id, path)
-        scored = models.predict_probability(model, held_out.select(ID, LABEL, "split", *[
-            c for c in held_out.columns if c not in (ID, LABEL, "split")]))
+        scored = models.predict_probability(model, held_out)
         write_table(scored.select(F.lit(run_id).cast("bigint").alias("run_id"),
                                   F.lit(session).cast("bigint").alias("session_id"),
                                   F.lit(name).alias("model_name"), "split", ID,
                                   F.col(LABEL).cast("int").alias(LABEL), "risk_probability"),
-                    f"{out}/eval_scores", mode="append")
-        runs.append((run_id, session, name, json.dumps(settings.params(name), sort_keys=True), "FINISHED",
-                     started, datetime.now(timezone.utc), path))
-    scores = spark.read.parquet(f"{out}/eval_scores")
+                    f"{out}/eval_scores/model={name}")
+        path = f"{out}/runs/{run_id}/model"
+        run = (run_id, session, name, json.dumps(settings.params(name), sort_keys=True), "FINISHED",
+               started, datetime.now(timezone.utc), path)
+        return name, (model, run_id, path), run
+
+    # The three fits are independent Spark jobs; submitting them from separate
+    # threads lets the scheduler run them side by side on the cluster.
+    with ThreadPoolExecutor(max_workers=len(models.MODEL_NAMES)) as pool:
+        results = list(pool.map(lambda a: fit_one(*a), enumerate(models.MODEL_NAMES)))
+    fitted = {name: f for name, f, _ in results}
+    runs = [run for _, _, run in results]
+    scores = spark.read.parquet(f"{out}/eval_scores").drop("model")
     model_runs = spark.createDataFrame(runs, "run_id bigint, session_id bigint, model_name string, params string, "
                                              "status string, started_at timestamp, finished_at timestamp, "
                                              "artifact_path string")
