@@ -79,10 +79,13 @@ class NumericEdges:
     def usable(self) -> bool:
         return self.base_n > 0 and self.distinct >= 2
 
-    def bin_sql(self) -> str:
-        """Right-closed bin index: the number of inner edges strictly below x; null when x is missing."""
+    def clean_sql(self) -> str:
+        """The column as a double, null when missing, NaN or infinite."""
         x = f"CAST(`{self.feature}` AS DOUBLE)"
-        x = f"(CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN NULL ELSE {x} END)"
+        return f"CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN NULL ELSE {x} END"
+
+    def bin_of_sql(self, x: str) -> str:
+        """Right-closed bin index of a cleaned value: the number of inner edges strictly below it."""
         terms = " + ".join(f"CASE WHEN {x} > {sql_double(e)} THEN 1 ELSE 0 END" for e in self.inner) or "0"
         return f"CASE WHEN {x} IS NULL THEN NULL ELSE {terms} END"
 
@@ -334,12 +337,22 @@ def drift_by_batch(baseline: DataFrame, batches: DataFrame, batch_col: str = "ba
 # per-batch tracking in batch and streaming runs alike.
 
 def long_keys(df: DataFrame, edges: dict[str, NumericEdges], categorical, group_cols) -> DataFrame:
-    """One row per input row and account column: (group..., feature, kind, key); numeric keys are bin numbers."""
-    items = [f"named_struct('feature', '{c}', 'kind', 'numeric', 'key', CAST({e.bin_sql()} AS STRING))"
-             for c, e in edges.items()]
-    items += [f"named_struct('feature', '{c}', 'kind', 'categorical', 'key', "
-              f"coalesce(CAST(`{c}` AS STRING), '{MISSING}'))" for c in categorical]
-    return (df.select(*group_cols, F.expr(f"explode(array({', '.join(items)}))").alias("kv"))
+    """One row per input row and account column: (group..., feature, kind, key); numeric keys are bin numbers.
+
+    Values are cleaned and binned in plain projections first, so each value is
+    tested once per edge, and the explode only moves finished keys.
+    """
+    names = list(edges)
+    clean = df.select(*group_cols, *[F.expr(edges[c].clean_sql()).alias(f"_x{i}") for i, c in enumerate(names)],
+                      *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(MISSING)).alias(f"_c{j}")
+                        for j, c in enumerate(categorical)])
+    binned = clean.select(*group_cols, *[F.expr(edges[c].bin_of_sql(f"_x{i}")).alias(f"_b{i}")
+                                         for i, c in enumerate(names)],
+                          *[f"_c{j}" for j in range(len(categorical))])
+    items = [f"named_struct('feature', '{c}', 'kind', 'numeric', 'key', CAST(_b{i} AS STRING))"
+             for i, c in enumerate(names)]
+    items += [f"named_struct('feature', '{c}', 'kind', 'categorical', 'key', _c{j})" for j, c in enumerate(categorical)]
+    return (binned.select(*group_cols, F.expr(f"explode(array({', '.join(items)}))").alias("kv"))
             .select(*group_cols, "kv.feature", "kv.kind", "kv.key"))
 
 

@@ -201,10 +201,10 @@ j AS (SELECT {''.join(f'p.{x}, ' for x in key_cols)}p.feature, p.category,
 
 
 CATEGORICAL_PSI_SQL = _categorical_psi_sql(_CURRENT) + """
-SELECT feature, sum((cs - bs) * ln(cs / bs)) AS psi_score FROM j GROUP BY feature"""
+SELECT feature, sum((cs - bs) * ln(cs / bs) ORDER BY category) AS psi_score FROM j GROUP BY feature"""
 
 CATEGORY_SHIFT_SQL = _categorical_psi_sql(_CURRENT) + """,
-psi AS (SELECT feature, sum((cs - bs) * ln(cs / bs)) AS psi_score FROM j GROUP BY feature)
+psi AS (SELECT feature, sum((cs - bs) * ln(cs / bs) ORDER BY category) AS psi_score FROM j GROUP BY feature)
 SELECT feature, category, ref AS reference_value, cur AS current_value, cur - ref AS absolute_change, psi_score
 FROM j JOIN psi USING (feature)"""
 
@@ -219,11 +219,10 @@ FROM f LEFT JOIN b USING (feature) LEFT JOIN c USING (feature)"""
 _SEVERITY = "CASE WHEN psi_score >= 0.25 THEN 'high' WHEN psi_score >= 0.10 THEN 'moderate' ELSE 'low' END"
 
 FEATURE_DRIFT_REPORT_SQL = f"""
-WITH m AS ({MEAN_SHIFT_SQL}), np AS ({NUMERIC_PSI_SQL}), cp AS ({CATEGORICAL_PSI_SQL}),
-cs AS ({CATEGORY_SHIFT_SQL}),
+WITH m AS ({MEAN_SHIFT_SQL}), np AS ({NUMERIC_PSI_SQL}), cs AS ({CATEGORY_SHIFT_SQL}),
 r AS (SELECT 'numeric_mean_and_psi' AS metric_type, m.feature, NULL::VARCHAR AS category, reference_value,
              current_value, absolute_change, percent_change, np.psi_score FROM m JOIN np USING (feature)
-      UNION ALL SELECT 'categorical_psi', feature, NULL, NULL, NULL, NULL, NULL, psi_score FROM cp
+      UNION ALL SELECT DISTINCT 'categorical_psi', feature, NULL, NULL, NULL, NULL, NULL, psi_score FROM cs
       UNION ALL SELECT 'category_distribution_change', feature, category, reference_value, current_value,
                        absolute_change, NULL, psi_score FROM cs)
 SELECT *, {_SEVERITY} AS drift_severity, NULL::VARCHAR AS notes FROM r"""
