@@ -119,3 +119,21 @@ def equal_width_histogram(df: DataFrame, group_cols, value: str, bins: int) -> D
 
 def score_histogram(current: DataFrame, bins: int = 25) -> DataFrame:
     return equal_width_histogram(current, [BATCH], SCORE, bins)
+
+
+def prediction_trend(current: DataFrame, batches: DataFrame, high: float = DEFAULT_HIGH) -> DataFrame:
+    """Per scored batch in snapshot order: rows, mean probability, high-risk share and change from the previous.
+
+    The summary has one row per batch, so ordering it in a single window is cheap.
+    """
+    summary = current.groupBy(BATCH).agg(
+        F.count(F.lit(1)).alias("accounts"), F.avg(SCORE).alias("mean_probability"),
+        (F.count_if(F.col(SCORE) >= F.lit(high)) / F.count(F.lit(1))).alias("high_risk_share"))
+    snapshots = batches.groupBy(BATCH).agg(F.min("as_of").alias("as_of"))
+    w = Window.orderBy(F.asc_nulls_last("as_of"), F.asc(BATCH))
+    joined = summary.join(snapshots, [BATCH], "left")
+    return joined.select(
+        BATCH, "as_of", "accounts", "mean_probability", "high_risk_share",
+        F.lag(BATCH).over(w).alias("previous_batch_id"),
+        (F.col("mean_probability") - F.lag("mean_probability").over(w)).alias("mean_probability_change"),
+        (F.col("high_risk_share") - F.lag("high_risk_share").over(w)).alias("high_risk_share_change"))

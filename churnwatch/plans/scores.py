@@ -51,6 +51,11 @@ def score_histogram(spark: SparkSession, root: str, bins: int = 25) -> DataFrame
     return reports.score_histogram(_current(spark, root), bins)
 
 
+def prediction_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How mean churn probability and the high-risk share move from one scored batch to the next."""
+    return reports.prediction_trend(_current(spark, root), Tables(spark, root).scoring_batches())
+
+
 # Reference SQL (DuckDB) of the jobs above; the tests compare each job with it.
 
 _BAND = ("CASE WHEN risk_probability >= 0.65 THEN 'high' WHEN risk_probability >= 0.35 THEN 'medium' "
@@ -115,3 +120,16 @@ SELECT b.batch_id, b.bin::INTEGER AS bin, b.lower, b.upper, count(c.risk_probabi
 FROM b LEFT JOIN cur c ON c.batch_id = b.batch_id AND c.risk_probability >= b.lower
      AND (c.risk_probability < b.upper OR (b.bin = 24 AND c.risk_probability <= b.hi))
 GROUP BY b.batch_id, b.bin, b.lower, b.upper"""
+
+PREDICTION_TREND_SQL = f"""
+WITH cur AS ({CURRENT_BATCH_SCORES_SQL}),
+s AS (SELECT batch_id, count(*) AS accounts, avg(risk_probability) AS mean_probability,
+             count(*) FILTER (WHERE risk_probability >= 0.65) / count(*)::DOUBLE AS high_risk_share
+      FROM cur GROUP BY batch_id),
+a AS (SELECT batch_id, min(as_of) AS as_of FROM scoring_batches GROUP BY batch_id),
+j AS (SELECT s.*, a.as_of FROM s LEFT JOIN a USING (batch_id))
+SELECT batch_id, as_of, accounts, mean_probability, high_risk_share,
+       lag(batch_id) OVER w AS previous_batch_id,
+       mean_probability - lag(mean_probability) OVER w AS mean_probability_change,
+       high_risk_share - lag(high_risk_share) OVER w AS high_risk_share_change
+FROM j WINDOW w AS (ORDER BY as_of NULLS LAST, batch_id)"""
