@@ -68,13 +68,26 @@ def score_counts(df: DataFrame, group_cols, label: str = LABEL, score: str = SCO
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
 
 
+def score_key(p: Column) -> Column:
+    """A bucket key in [0, 1], non-decreasing in the probability, that spreads both tails.
+
+    0.5 + atan(logit(p) / 4) / pi: confident scores near 0 or 1 fall into many
+    buckets instead of the first or last one.  log and atan are semi-monotonic
+    in the JVM, so the key never reverses the order of two scores.
+    """
+    logit = F.log(p) - F.log(F.lit(1.0) - p)
+    spread = F.lit(0.5) + F.atan(logit / F.lit(4.0)) / F.lit(3.141592653589793)
+    return (F.when(p <= F.lit(0.0), F.lit(0.0)).when(p >= F.lit(1.0), F.lit(1.0))
+            .otherwise(F.least(F.greatest(spread, F.lit(0.0)), F.lit(1.0))))
+
+
 def roc_auc(df: DataFrame, group_cols, label: str = LABEL, score: str = SCORE) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ranked correctly, ties half.
 
     Columns: group columns, positives, negatives, roc_auc (null when a class is absent).
     """
     counts = score_counts(df, group_cols, label, score)
-    scanned = ordered_scan(counts, group_cols, F.col(score), [F.col(score)], sums=["neg"])
+    scanned = ordered_scan(counts, group_cols, score_key(F.col(score)), [F.col(score)], sums=["neg"])
     # Twice the count of correctly ordered pairs, in exact decimal arithmetic.
     twice = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * F.col("_before_neg") + F.col("neg")).cast("decimal(38,0)")
     agg = scanned.groupBy(*group_cols).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
@@ -174,7 +187,7 @@ def roc_curve(df: DataFrame, group_cols, label: str = LABEL, score: str = SCORE)
     Columns: group columns, point, threshold, fpr, tpr.  Groups lacking a class are omitted.
     """
     counts = score_counts(df, group_cols, label, score)
-    desc_key = F.lit(1.0) - F.col(score)
+    desc_key = F.lit(1.0) - score_key(F.col(score))
     scanned = ordered_scan(counts, group_cols, desc_key, [-F.col(score)], sums=["pos", "neg"],
                            leads=["pos", "neg"])
     last = F.col("_next_pos").isNull()
@@ -184,7 +197,7 @@ def roc_curve(df: DataFrame, group_cols, label: str = LABEL, score: str = SCORE)
         *group_cols, F.col(score).alias("threshold"),
         (F.col("_before_neg") + F.col("neg")).alias("fp"), (F.col("_before_pos") + F.col("pos")).alias("tp"))
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    numbered = ordered_scan(kept, group_cols, F.lit(1.0) - F.col("threshold"), [-F.col("threshold")])
+    numbered = ordered_scan(kept, group_cols, F.lit(1.0) - score_key(F.col("threshold")), [-F.col("threshold")])
     origin = totals.select(*group_cols, F.lit(0).cast("bigint").alias("_pos"),
                            F.lit(float("inf")).alias("threshold"), F.lit(0).cast("bigint").alias("fp"),
                            F.lit(0).cast("bigint").alias("tp"))

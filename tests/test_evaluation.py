@@ -109,3 +109,25 @@ def test_roc_curve_drops_collinear_points(spark):
     df = _scores(spark, [1, 1, 1, 0, 0, 0], [0.9, 0.8, 0.7, 0.3, 0.2, 0.1])
     pts = [(r["point"], r["fpr"], r["tpr"]) for r in ev.roc_curve(df, ["g"]).orderBy("point").collect()]
     assert pts == [(0, 0.0, 0.0), (1, 0.0, 1 / 3), (2, 0.0, 1.0), (3, 1.0, 1.0)]
+
+
+def test_confident_scores_spread_over_buckets_and_stay_exact(spark):
+    import random
+    rnd = random.Random(5)
+    labels = [rnd.random() < 0.2 for _ in range(4000)]
+    # Made-up confident scores: most negatives far below 0.001, most positives above 0.999.
+    probs = [(1 - 10 ** -rnd.uniform(3, 9)) if y else 10 ** -rnd.uniform(3, 9) for y in labels]
+    probs = [p if rnd.random() < 0.9 else rnd.random() for p in probs] + [0.0, 1.0]
+    labels = labels + [False, True]
+    df = _scores(spark, labels, probs)
+    pos = sorted(p for y, p in zip(labels, probs) if y)
+    neg = sorted(p for y, p in zip(labels, probs) if not y)
+    import bisect
+    wins = sum(bisect.bisect_left(neg, a) + 0.5 * (bisect.bisect_right(neg, a) - bisect.bisect_left(neg, a))
+               for a in pos)
+    assert ev.roc_auc(df, ["g"]).first()["roc_auc"] == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+    keys = df.select(F.floor(ev.score_key(F.col("risk_probability")) * 1024).alias("b")).distinct().count()
+    assert keys > 200
+    curve = ev.roc_curve(df, ["g"]).orderBy("point").collect()
+    assert curve[0]["tpr"] == 0.0 and curve[-1]["fpr"] == 1.0 and curve[-1]["tpr"] == 1.0
+    assert all(a["fpr"] <= b["fpr"] and a["tpr"] <= b["tpr"] for a, b in zip(curve, curve[1:]))
