@@ -1,4 +1,4 @@
-"""PSI rules on small tables: identity, the eight accounts with one more ticket, published shares."""
+"""PSI rules on small tables: identity, the eight accounts with one more ticket, known shares."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def test_one_more_ticket(spark):
     assert all(v == 0.0 for v in _psi(drift.categorical_psi(base, cur)).values())
 
 
-def test_published_category_shares(spark):
+def test_known_category_shares(spark):
     base_counts = {"annual": 4065, None: 107, "monthly": 3044, "multi_year": 1784}
     cur_counts = {"annual": 330, None: 9, "monthly": 261, "multi_year": 150}
 

@@ -1,4 +1,4 @@
-"""Evaluation on hand-set scores, tie rules and the published confusion counts."""
+"""Evaluation on hand-set scores, tie rules and known confusion counts."""
 
 from __future__ import annotations
 
@@ -85,7 +85,7 @@ def _from_counts(spark, run, tp, fp, fn, tn, thr):
     ((524, 47, 76, 2353), (0.959000, 0.917688, 0.873333, 0.894962)),
     ((506, 59, 94, 2341), (0.949000, 0.895575, 0.843333, 0.868670)),
 ])
-def test_published_confusion_counts(spark, counts, expected):
+def test_confusion_counts_give_metrics(spark, counts, expected):
     m = ev.classification_metrics(_from_counts(spark, "r", *counts, 0.85), ["g"], 0.85).first()
     assert (m["accuracy"], m["precision"], m["recall"], m["f1"]) == pytest.approx(expected, abs=1e-9)
 
