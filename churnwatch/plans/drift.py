@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwatch.columns import ACCOUNT_COLUMNS, CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
@@ -109,6 +109,20 @@ def drift_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return drift.drift_by_batch(t.accounts(), batches)
 
 
+def drift_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per account column, the PSI of each batch in snapshot order and its change from the previous batch."""
+    t = Tables(spark, root)
+    uploads = t.scoring_batches()
+    per_batch = drift.drift_by_batch(t.accounts(), uploads.select("batch_id", *ACCOUNT_COLUMNS))
+    snapshots = uploads.groupBy("batch_id").agg(F.min("as_of").alias("as_of"))
+    # One row per (batch, column): the window holds one row per batch.
+    w = Window.partitionBy("feature").orderBy(F.asc_nulls_last("as_of"), "batch_id")
+    joined = per_batch.join(snapshots, ["batch_id"], "left")
+    return joined.select("feature", "batch_id", "as_of", "psi_score", "drift_severity",
+                         F.lag("batch_id").over(w).alias("previous_batch_id"),
+                         (F.col("psi_score") - F.lag("psi_score").over(w)).alias("psi_change"))
+
+
 # Reference SQL (DuckDB) of the jobs above, for batch wk-2026-48; the tests
 # compare each job with it.
 
@@ -279,3 +293,11 @@ SELECT a.batch_id, a.feature, a.kind, a.current_rows, coalesce(p.psi_score, 0.0)
        CASE WHEN coalesce(p.psi_score, 0.0) >= 0.25 THEN 'high' WHEN coalesce(p.psi_score, 0.0) >= 0.10
             THEN 'moderate' ELSE 'low' END AS drift_severity
 FROM allf a LEFT JOIN p USING (batch_id, feature)"""
+
+DRIFT_TREND_SQL = f"""
+WITH d AS ({DRIFT_BY_BATCH_SQL}),
+a AS (SELECT batch_id, min(as_of) AS as_of FROM scoring_batches GROUP BY batch_id),
+j AS (SELECT d.*, a.as_of FROM d LEFT JOIN a USING (batch_id))
+SELECT feature, batch_id, as_of, psi_score, drift_severity, lag(batch_id) OVER w AS previous_batch_id,
+       psi_score - lag(psi_score) OVER w AS psi_change
+FROM j WINDOW w AS (PARTITION BY feature ORDER BY as_of NULLS LAST, batch_id)"""
