@@ -396,6 +396,7 @@ def psi_from_long_counts(counts: DataFrame, base: DriftBaseline, group_cols) ->
     group_cols = list(group_cols)
     valid = counts.where(F.col("key").isNotNull())
     w_tot = valid.groupBy(*group_cols, "feature").agg(F.sum("rows").alias("_n"))
+    # The baseline table has one row per bin or observed category of each column.
     joined = (valid.join(w_tot, [*group_cols, "feature"])
               .join(F.broadcast(base.table(spark)), ["feature", "key"], "left"))
     c = F.col("rows") / F.col("_n")

@@ -122,6 +122,7 @@ def _order_statistics(data: DataFrame, stats, probs, brackets) -> dict:
     ranked = inside.select("column", "bracket", "value", "rows",
                            F.coalesce(F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                                       F.lit(0)).alias("before"))
+    # Offsets and wanted positions have one row per (column, quantile).
     placed = ranked.join(F.broadcast(offsets), ["column", "bracket"], "left").select(
         "column", "bracket", "value", (F.coalesce("below", F.lit(0)) + F.col("before")).alias("first"),
         (F.coalesce("below", F.lit(0)) + F.col("before") + F.col("rows")).alias("end"))

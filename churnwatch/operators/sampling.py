@@ -8,7 +8,7 @@ Exact-size selections rank rows by their draw with ``keyed_positions``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwatch.columns import ID, LABEL
@@ -115,9 +115,9 @@ def make_demo_batch(df: DataFrame, rows: int = 750, seed: int = 2026, share: flo
 def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Balanced weights per label: total rows / (2 * rows of the label)."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .select(label, "rows", (F.col("_total") / (F.lit(2.0) * F.col("rows"))).alias("weight")))
+    # One row per label value, so the total over all of them is a tiny window.
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select(label, "rows", (total / (F.lit(2.0) * F.col("rows"))).alias("weight"))
 
 
 # Weights of the rule-based churn-risk score: per-unit terms, then indicator terms.
