@@ -36,3 +36,12 @@ def test_approx_rank_error(spark):
     df = spark.createDataFrame([(float(v),) for v in values], "a double")
     got = approx_quantiles(df, ["a"], [0.5], accuracy=1000)["a"]["q"][0]
     assert abs(got - 10000) <= 0.001 * 20000 + 1
+
+
+def test_narrow_brackets_stay_exact(spark):
+    # With accuracy below the row count the narrow-bracket path is used, as on large tables.
+    rnd = np.random.default_rng(17)
+    a = np.concatenate([np.round(rnd.lognormal(3, 1, 15000), 3), np.full(5000, 42.0)])
+    df = spark.createDataFrame([(float(x),) for x in a], "a double").repartition(6)
+    got = exact_quantiles(df, ["a"], PROBS, accuracy=1000)
+    assert got["a"]["q"] == pytest.approx(list(np.quantile(a, PROBS)), rel=0, abs=1e-12)
