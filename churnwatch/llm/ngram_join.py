@@ -32,7 +32,7 @@ from churnwatch.llm.components import connected_components
 from churnwatch.llm.scratch import Scratch
 from churnwatch.llm.words import fold_case, hash_words, shingle_sets, text_buffer
 
-_SLOTS = 1 << 22
+_SLOTS = 1 << 20
 _LARGEST_SUBSET_SIZE = 12
 _LIST_COST = 30  # a posted n-gram with its sort and exact comparisons, in listed subsets
 
@@ -69,7 +69,7 @@ def _summaries(width: int) -> Callable:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()),
                                               pa.array(nodes, pa.int64()), none, none], names)
         # Slots near the average say nothing; only crowded ones hold a frequent n-gram.
-        slots = np.flatnonzero(hits > 1 + 2 * hits.mean())
+        slots = np.flatnonzero(hits > 4 + 3 * hits.mean())
         none = pa.nulls(len(slots), pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array(slots), pa.array(hits[slots])], names)
 
@@ -77,14 +77,14 @@ def _summaries(width: int) -> Callable:
 
 
 def _slot_ranks(slots: DataFrame) -> np.ndarray:
-    """A byte per slot, higher where n-grams are more frequent: 4 MB whatever the input.
+    """A byte per slot, higher where n-grams are more frequent: 1 MB whatever the input.
 
     It sets the order in which sets post their n-grams, and so the length of the
     lists, never the result.
     """
     ranks = np.zeros(_SLOTS, np.uint8)
-    table = slots.groupBy("slot").agg(F.log2(F.sum("hits")).cast("int").alias("rank")).toPandas()
-    ranks[table["slot"]] = table["rank"]
+    table = slots.groupBy("slot").agg(F.log2(F.sum("hits")).cast("int").alias("rank")).toArrow()
+    ranks[table["slot"].to_numpy()] = table["rank"].to_numpy()
     return ranks
 
 
