@@ -11,11 +11,6 @@ the size of the set:
   Sets that meet are compared exactly.
 
 The size between the two is the one with the least estimated cost.
-
-A list's members are first compared with its smallest member only, and linked
-sets are merged.  Only members that are still apart are then compared with each
-other.  A large group of near copies so costs a comparison per member and list,
-not one per pair, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -25,23 +20,18 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwatch.llm.components import connected_components
+from churnwatch.llm.lists import likely_in, merge_lists, shared_lists
 from churnwatch.llm.scratch import Scratch
-from churnwatch.llm.words import fold_case, hash_words, shingle_sets, text_buffer
+from churnwatch.llm.words import bounded, fold_case, hash_words, shingle_sets, text_buffer
 
 _SLOTS = 1 << 20
 _LARGEST_SUBSET_SIZE = 12
 _LIST_COST = 30  # a posted n-gram with its sort and exact comparisons, in listed subsets
 
 
-def needed_overlap(a, b, percent: int):
-    """The least overlap of two linked sets of ``a`` and ``b`` members."""
-    return -(-percent * (a + b) // (100 + percent))
-
-
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     data, offsets = text_buffer(column)
     _, _, hashes, bounds = hash_words(fold_case(data), offsets)
@@ -59,7 +49,7 @@ def _summaries(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = np.zeros(_SLOTS, np.int64)
         names = ["id", "size", "node", "slot", "hits"]
-        for batch in batches:
+        for batch in bounded(batches):
             sizes, nodes = [], []
             for members in _sets(batch.column(1), width):
                 sizes.append(len(members))
@@ -114,7 +104,7 @@ def _postings(width: int, percent: int, limit: int, ranks) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = ranks.value
         seen: set[int] = set()
-        for batch in batches:
+        for batch in bounded(batches):
             keys, subsets, nodes, sizes = [], [], [], []
             for members in _sets(batch.column(0), width):
                 n, node = len(members), _fingerprint(members)
@@ -146,7 +136,7 @@ def _postings(width: int, percent: int, limit: int, ranks) -> Callable:
 
 def _compare(width: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             linked = []
             for a, b in zip(_sets(batch.column(2), width), _sets(batch.column(3), width)):
                 both = np.concatenate((a, b))
@@ -182,38 +172,30 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     limit = subset_limit({r["size"]: r["count"] for r in sizes.collect()}, percent)
     ranks = spark.sparkContext.broadcast(_slot_ranks(seen.where("slot is not null")))
 
-    posted = texts.select("text").mapInArrow(_postings(width, percent, limit, ranks),
-                                             "key long, subset int, node long, size long")
-    group = Window.partitionBy("key", "subset")
-    met = scratch.save(posted.withColumn("least", F.min(F.struct("size", "node")).over(group))
-                       .withColumn("last", F.max("node").over(group)).withColumn("low", F.min("node").over(group))
-                       .where("low <> last").drop("last", "low"))
-    first = met.where("least.node <> node").select(
-        F.col("least.node").alias("a"), F.col("node").alias("b"), F.col("least.size").alias("size_a"), "size", "subset")
-    by_subset = first.where((F.col("subset") > 0) & (
-        F.col("subset") * (100 + percent) >= percent * (F.col("size_a") + F.col("size")))).select("a", "b")
-    near_sizes = 100 * F.col("size_a") >= percent * F.col("size")
-    to_compare = scratch.save(first.where((F.col("subset") == 0) & near_sizes).select("a", "b").distinct())
-
-    def linked(pairs: DataFrame) -> DataFrame:
+    posted = scratch.save(texts.select("text").mapInArrow(_postings(width, percent, limit, ranks),
+                                                          "key long, subset int, node long, size long"))
+    # Whatever links within a common subset links with the smallest set there.
+    by_subset = posted.where("subset > 0")
+    least = by_subset.groupBy("key", "subset").agg(F.min(F.struct("size", "node")).alias("least"))
+    by_subset = by_subset.join(least, ["key", "subset"]).where(
+        (F.col("subset") * (100 + percent) >= percent * (F.col("least.size") + F.col("size"))))
+
+    def compare(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
-        chosen = ends.join(nodes, "node")
-        found = scratch.save(texts.join(chosen, F.col("id") == F.col("first")).select("node", "text"))
+        chosen = scratch.save(ends.join(nodes, "node"))
+        found = likely_in(texts, "id", chosen, "first").join(chosen, F.col("id") == F.col("first"))
+        found = scratch.save(found.select("node", "text").dropDuplicates(["node"]))
         left, right = (found.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
             _compare(width, percent), "a long, b long")
 
-    links = scratch.save(linked(to_compare).unionAll(by_subset))
-    merged = connected_components(links, scratch)
-    lists = (met.where("subset = 0").join(merged, "node", "left")
-             .select("key", "node", "size", F.coalesce("component", "node").alias("part")))
-    apart = lists.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("key")
-    lists = lists.join(apart, "key")
-    left = lists.select("key", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("part").alias("part_a"))
-    rest = left.join(lists.withColumnRenamed("node", "b"), "key").where(
-        (F.struct("size_a", "a") < F.struct("size", "b")) & (F.col("part_a") != F.col("part")) & near_sizes)
-    rest = scratch.save(rest.select("a", "b").distinct().join(to_compare, ["a", "b"], "left_anti"))
-    merged = connected_components(scratch.save(links.unionAll(linked(rest))), scratch)
+    least_size, most_size = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    # Two sets can have in common what they share among their posted n-grams, and all the rest.
+    most_common = F.col("shared") + most_size * percent / 100
+    merged = merge_lists(scratch.save(shared_lists(posted.where("subset = 0").drop("subset"))),
+                         100 * least_size >= percent * most_size, compare, scratch,
+                         links=by_subset.select(F.col("least.node").alias("a"), F.col("node").alias("b")),
+                         enough=most_common * (100 + percent) >= percent * (least_size + most_size))
 
     named = nodes.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))

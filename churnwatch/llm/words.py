@@ -8,7 +8,7 @@ words are found on the raw column buffer, without a Python string per word.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,21 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``max_bytes``, so that numpy's copies stay small.
+
+    A slice has one row at least, however long.
+    """
+    for batch in batches:
+        step = max(1, batch.num_rows * max_bytes // max(1, batch.nbytes))
+        for lo in range(0, batch.num_rows, step):
+            part = batch.slice(lo, step)
+            if part.nbytes > 2 * max_bytes and part.num_rows > 1:
+                yield from bounded([part], max_bytes)
+            else:
+                yield part
+
+
 def separators(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
