@@ -40,12 +40,13 @@ def likely_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) ->
 
 
 def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame], DataFrame], scratch: Scratch,
-                links: DataFrame | None = None, enough: Column | None = None) -> DataFrame:
+                links: DataFrame | None = None, enough: Column | None = None, order: list[str] = ()) -> DataFrame:
     """(node, component) of all linked nodes.
 
     ``lists`` comes from ``shared_lists``.  ``may_link`` rules out pairs by their
     columns, named with the endings ``_a`` and ``_b``, and ``enough`` also by
-    ``shared``, the number of lists in which a pair meets.  ``compare`` returns
+    ``shared``, the number of lists in which a pair meets.  ``order`` names columns
+    whose neighbours in a list are the likeliest to link.  ``compare`` returns
     those pairs (a, b) that link.  ``links`` are known beforehand.
     """
     columns = [c for c in lists.columns if c not in ("key", "lead")]
@@ -66,10 +67,10 @@ def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame
     links = scratch.save(found.unionAll(links) if links is not None else found)
     apart = still_apart(connected_components(links, scratch))
 
-    # Every list has an order of its own, so a node meets another neighbour in each.
+    # Every list breaks ties in an order of its own, so a node meets another neighbour in each.
     columns.append("part")
-    order = Window.partitionBy("key").orderBy(F.xxhash64("key", "node"))
-    beside = apart.withColumn("before", F.lag(F.struct(*columns)).over(order)).where("before.part <> part")
+    near = Window.partitionBy("key").orderBy(*order, F.xxhash64("key", "node"))
+    beside = apart.withColumn("before", F.lag(F.struct(*columns)).over(near)).where("before.part <> part")
     links = scratch.save(links.unionAll(compare(pairs(beside.select(*side("a", "before."), *side("b"))))))
     columns.pop()
     apart = still_apart(connected_components(links, scratch))
