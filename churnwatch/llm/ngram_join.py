@@ -158,7 +158,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the smallest id that links lead to, the document's own included.
 
     Null, empty and blank texts have an empty set and link with nothing.
-    Repeated ids give a row each.  A row without an id keeps its place; it can
+    Repeated rows give a row each; an id must not stand for two texts.  A row without an id keeps its place; it can
     join documents but never names a component, so its component is null if no
     linked document has an id.  Sets are told apart by 64-bit fingerprints.
     """
@@ -184,7 +184,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
         chosen = scratch.save(ends.join(nodes, "node"))
         found = likely_in(texts, "id", chosen, "first").join(chosen, F.col("id") == F.col("first"))
-        found = scratch.save(found.select("node", "text").dropDuplicates(["node"]))
+        found = scratch.save(found.select("node", "text"))
         left, right = (found.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
             _compare(width, percent), "a long, b long")

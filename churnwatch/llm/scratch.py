@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwatch.session import work_dir
 
 
+# Removes a query's shuffle files as soon as it ends.  A stored table no longer needs them.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
@@ -23,7 +27,12 @@ class Scratch:
         """Write ``df`` as Parquet and return the stored table."""
         self._count += 1
         path = f"{self.root}/{self._count:03d}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_CLEAN_UP, None)
+        self.spark.conf.set(_CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEAN_UP, before) if before else self.spark.conf.unset(_CLEAN_UP)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self._written[id(stored)] = path
         return stored
