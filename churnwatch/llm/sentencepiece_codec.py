@@ -188,7 +188,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", chunk
                                                         F.get("right", F.col("to")).alias("right"))
     encoded = placed.mapInArrow(_encode_chunks(name), "key long, chunk int, ids array<int>").groupBy("key").agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda x: x["ids"])).alias("tokens"))
-    long = giants.join(encoded, F.col("_key") == F.col("key")).select("tokens", *rest)
+    long = giants.join(encoded.withColumnRenamed("key", "_key"), "_key").select("tokens", *rest)
     return short.unionAll(long).select(*rest, "tokens")
 
 
