@@ -17,22 +17,22 @@ SCHEMA = ("customer_id string, account_age_months bigint, monthly_spend double,
 # Eight accounts: age, spend, contract, region, segment, usage, tickets, response, resolution,
 # satisfaction, failed, escalations, due days, status, low, medium, high, critical, label.
 EIGHT = [
-    (4, 900.0, "monthly", "Europe", "SMB", 35.0, 9, 12.0, 48.0, 2.1, 4, 2, 20, "due_soon", 2, 3, 3, 1, 1),
-    (18, 3200.0, "annual", "North America", "Mid-Market", 70.0, 3, 3.0, 12.0, 4.3, 1, 0, 140, "not_due", 2, 1, 0, 0, 0),
-    (36, 9800.0, "multi_year", "APAC", "Enterprise", 82.0, 2, 2.0, 8.0, 4.6, 0, 0, 220, "not_due", 1, 1, 0, 0, 0),
-    (8, 1100.0, "monthly", "Europe", "SMB", 42.0, 8, 10.0, 40.0, 2.6, 3, 1, -5, "overdue", 3, 3, 2, 0, 1),
-    (60, 22000.0, "multi_year", "North America", "Strategic", 91.0, 1, 1.5, 6.0, 4.8, 0, 0, 300, "not_due", 1, 0, 0, 0, 0),
-    (24, 4200.0, "annual", "APAC", "Mid-Market", 66.0, 4, 4.0, 16.0, 4.0, 1, 0, 60, "upcoming", 2, 2, 0, 0, 0),
-    (12, 1500.0, "monthly", "Latin America", "SMB", 30.0, 11, 16.0, 70.0, 1.9, 5, 3, 10, "due_soon", 2, 4, 4, 1, 1),
-    (48, 12500.0, "annual", "Europe", "Enterprise", 74.0, 3, 2.5, 10.0, 4.5, 0, 0, 180, "not_due", 2, 1, 0, 0, 0),
+    (7, 640.0, "annual", "APAC", "SMB", 52.0, 6, 7.5, 30.0, 3.1, 2, 1, 75, "upcoming", 1, 3, 1, 1, 0),
+    (30, 5150.0, "monthly", "Latin America", "Enterprise", 23.0, 14, 21.0, 66.0, 1.6, 6, 4, -12, "overdue", 3, 5, 4, 2, 1),
+    (96, 31000.0, "multi_year", "Europe", "Strategic", 88.0, 0, 1.0, 5.0, 4.9, 0, 0, 340, "not_due", 0, 0, 0, 0, 0),
+    (15, 2075.0, "annual", "North America", "Mid-Market", 61.0, 5, 5.5, 19.0, 3.7, 1, 0, 33, "due_soon", 3, 1, 1, 0, 0),
+    (2, 480.0, "monthly", "APAC", "SMB", 19.0, 10, 14.0, 58.0, 2.4, 3, 2, 5, "due_soon", 2, 4, 3, 1, 1),
+    (54, 8800.0, "multi_year", "Europe", "Enterprise", 77.0, 2, 2.0, 9.5, 4.4, 0, 1, 205, "not_due", 2, 0, 0, 0, 0),
+    (21, 3900.0, "annual", "Europe", "Mid-Market", 45.0, 7, 9.0, 37.0, 2.9, 4, 1, 110, "upcoming", 2, 2, 2, 1, 1),
+    (40, 1250.0, "monthly", "North America", "SMB", 69.0, 4, 3.5, 13.0, 4.1, 1, 0, 150, "not_due", 3, 1, 0, 0, 0),
 ]
 
-# Hand-set probabilities of the eight accounts.
-EIGHT_P = [0.10, 0.20, 0.40, 0.55, 0.70, 0.80, 0.30, 0.65]
+# Invented probabilities of the eight accounts.
+EIGHT_P = [0.35, 0.90, 0.05, 0.60, 0.45, 0.15, 0.75, 0.25]
 
 
 def eight_rows():
-    return [(f"TEST-{i:03d}",) + r for i, r in enumerate(EIGHT)]
+    return [(f"ACME-{i:03d}",) + r for i, r in enumerate(EIGHT)]
 
 
 def accounts_df(spark, rows):

@@ -28,10 +28,10 @@ def test_one_more_ticket(spark):
     base = eight_accounts(spark)
     cur = base.withColumn("support_ticket_count", F.col("support_ticket_count") + 1)
     edges = drift.fit_numeric_edges(base, NUMERIC_COLUMNS)
-    assert edges["support_ticket_count"].inner == pytest.approx([1.7, 2.4, 3, 3.5, 4.8, 7.6, 8.6, 9.6])
-    assert edges["support_ticket_count"].base_counts == [1, 1, 2, 0, 1, 0, 1, 1, 1]
+    assert edges["support_ticket_count"].inner == pytest.approx([1.4, 2.8, 4.1, 4.8, 5.5, 6.2, 6.9, 8.8, 11.2])
+    assert edges["support_ticket_count"].base_counts == [1, 1, 1, 0, 1, 1, 0, 1, 1, 1]
     psi = _psi(drift.numeric_psi(cur, edges))
-    assert psi["support_ticket_count"] == pytest.approx(4.660921, abs=1e-6)
+    assert psi["support_ticket_count"] == pytest.approx(1.553640, abs=1e-6)
     assert all(v == pytest.approx(0.0, abs=1e-12) for k, v in psi.items() if k != "support_ticket_count")
     assert all(v == 0.0 for v in _psi(drift.categorical_psi(base, cur)).values())
 
@@ -83,5 +83,5 @@ def test_drift_by_batch_matches_single_batch(spark):
     by = {(r["batch_id"], r["feature"]): r["psi_score"]
           for r in drift.drift_by_batch(base, b1.unionByName(b2)).collect()}
     assert len(by) == 2 * (len(NUMERIC_COLUMNS) + len(CATEGORICAL_COLUMNS))
-    assert by[("b2", "support_ticket_count")] == pytest.approx(4.660921, abs=1e-6)
+    assert by[("b2", "support_ticket_count")] == pytest.approx(1.553640, abs=1e-6)
     assert by[("b1", "support_ticket_count")] == pytest.approx(0.0, abs=1e-12)

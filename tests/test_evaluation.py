@@ -20,10 +20,10 @@ def _scores(spark, labels, probs, group="g"):
 def test_confusion_auc_and_best_threshold(spark):
     df = _scores(spark, LABELS, EIGHT_P)
     m = ev.classification_metrics(df, ["g"], 0.5).first()
-    assert (m["tp"], m["fp"], m["fn"], m["tn"]) == (1, 3, 2, 2)
-    assert m["roc_auc"] == pytest.approx(0.2)
+    assert (m["tp"], m["fp"], m["fn"], m["tn"]) == (2, 1, 1, 4)
+    assert m["roc_auc"] == pytest.approx(14 / 15)
     best = ev.best_threshold(df, ["g"]).first()
-    assert best["threshold"] == pytest.approx(0.1) and best["f1"] == pytest.approx(0.545455)
+    assert best["threshold"] == pytest.approx(0.355) and best["f1"] == pytest.approx(6 / 7)
 
 
 def test_no_predicted_positive_gives_zero(spark):

@@ -14,14 +14,14 @@ from tests.fixtures import accounts_df, eight_accounts, eight_rows, with_changes
 
 # tickets_per_account_month .. renewal_support_pressure for the eight accounts.
 EXPECTED = [
-    (2.25, 25.714286, 0.222222, 0.444444, 1, 36, 29, 1, 13),
-    (0.166667, 45.714286, 0, 0, 0, 9, 5, 0, 0),
-    (0.055556, 119.512195, 0, 0, 0, 6, 2, 0, 0),
-    (1, 26.190476, 0.125, 0.25, 1, 30, 20, 1, 11),
-    (0.016667, 241.758242, 0, 0, 0, 4.5, 1, 0, 0),
-    (0.166667, 63.636364, 0, 0, 1, 12, 6, 0, 5),
-    (0.916667, 50, 0.272727, 0.454545, 1, 54, 37.5, 1, 16),
-    (0.0625, 168.918919, 0, 0, 0, 7.5, 3, 0, 0),
+    (0.857143, 12.307692, 0.166667, 0.333333, 1, 22.5, 16, 1, 8),
+    (0.466667, 223.913043, 0.285714, 0.428571, 1, 45, 47, 1, 20),
+    (0, 352.272727, 0, 0, 0, 4, 0, 0, 0),
+    (0.333333, 34.016393, 0, 0.2, 1, 13.5, 8.5, 0, 6),
+    (5, 25.263158, 0.2, 0.4, 1, 44, 28, 1, 13),
+    (0.037037, 114.285714, 0.5, 0, 0, 7.5, 5, 0, 0),
+    (0.333333, 86.666667, 0.142857, 0.428571, 0, 28, 22.5, 1, 0),
+    (0.1, 18.115942, 0, 0, 0, 9.5, 6, 0, 0),
 ]
 
 
