@@ -137,6 +137,12 @@ def _order_statistics(data: DataFrame, stats, probs, brackets) -> dict:
     return found
 
 
+def _order_statistic_full(data: DataFrame, column: str, position: int) -> float:
+    """The value at a 0-based position of a column's sorted non-null values."""
+    values = data.where(F.col(column).isNotNull()).select(column)
+    return values.orderBy(column).offset(position).limit(1).first()[0]
+
+
 def approx_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCURACY) -> dict:
     """Approximate quantiles in bounded memory: data values within n / accuracy ranks of p * n."""
     columns = list(columns)

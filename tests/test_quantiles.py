@@ -45,3 +45,9 @@ def test_narrow_brackets_stay_exact(spark):
     df = spark.createDataFrame([(float(x),) for x in a], "a double").repartition(6)
     got = exact_quantiles(df, ["a"], PROBS, accuracy=1000)
     assert got["a"]["q"] == pytest.approx(list(np.quantile(a, PROBS)), rel=0, abs=1e-12)
+
+
+def test_a_position_outside_its_bracket_is_still_found(spark):
+    from churnwatch.operators.quantiles import _order_statistic_full
+    df = spark.createDataFrame([(float(x),) for x in (5, 1, 4, 2, 3)] + [(None,)], "x double")
+    assert [_order_statistic_full(df, "x", k) for k in range(5)] == [1, 2, 3, 4, 5]
