@@ -19,7 +19,7 @@ from pyspark.sql.types import NumericType
 
 from churnwatch.columns import CATEGORICAL_COLUMNS, ID, LABEL, NUMERIC_COLUMNS
 from churnwatch.functions import finite_or_null, sql_double
-from churnwatch.operators.quantiles import approx_quantiles, exact_quantiles
+from churnwatch.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, exact_quantiles
 
 DECILES = [i / 10 for i in range(11)]
 FLOOR = 1e-6
@@ -91,7 +91,7 @@ class NumericEdges:
 
 
 def fit_numeric_edges(baseline: DataFrame, columns=NUMERIC_COLUMNS, exact: bool = True,
-                      accuracy: int = 100_000) -> dict[str, NumericEdges]:
+                      accuracy: int = DEFAULT_ACCURACY) -> dict[str, NumericEdges]:
     """Decile edges per column (distinct values ascending); equal-width edges when fewer than 3 distinct."""
     columns = list(columns)
     if exact:

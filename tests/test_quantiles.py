@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from churnwatch.operators import quantiles
 from churnwatch.operators.quantiles import approx_quantiles, exact_quantiles
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.85, 0.9, 1.0]
@@ -38,16 +40,24 @@ def test_approx_rank_error(spark):
     assert abs(got - 10000) <= 0.001 * 20000 + 1
 
 
-def test_narrow_brackets_stay_exact(spark):
-    # With accuracy below the row count the narrow-bracket path is used, as on large tables.
+@pytest.mark.parametrize("few", [1_000_000, 300])
+def test_coarse_sketches_stay_exact(spark, monkeypatch, few):
+    # A coarse sketch leaves rows between the cut points; a low limit makes them be cut again.
+    monkeypatch.setattr(quantiles, "_FEW", few)
     rnd = np.random.default_rng(17)
     a = np.concatenate([np.round(rnd.lognormal(3, 1, 15000), 3), np.full(5000, 42.0)])
     df = spark.createDataFrame([(float(x),) for x in a], "a double").repartition(6)
-    got = exact_quantiles(df, ["a"], PROBS, accuracy=1000)
+    got = exact_quantiles(df, ["a"], PROBS, accuracy=25)
     assert got["a"]["q"] == pytest.approx(list(np.quantile(a, PROBS)), rel=0, abs=1e-12)
 
 
-def test_a_position_outside_its_bracket_is_still_found(spark):
-    from churnwatch.operators.quantiles import _order_statistic_full
-    df = spark.createDataFrame([(float(x),) for x in (5, 1, 4, 2, 3)] + [(None,)], "x double")
-    assert [_order_statistic_full(df, "x", k) for k in range(5)] == [1, 2, 3, 4, 5]
+def test_cut_points_far_from_the_wanted_ranks(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_near", lambda ranks, accuracy: [0.97 for _ in ranks])
+    a = np.random.default_rng(5).normal(0, 3, 3000)
+    df = spark.createDataFrame([(float(x),) for x in a] + [(None,)], "a double")
+    assert exact_quantiles(df, ["a"], PROBS)["a"]["q"] == pytest.approx(list(np.quantile(a, PROBS)), rel=0, abs=1e-12)
+
+
+def test_more_partitions_than_merging_groups(spark):
+    df = spark.range(0, 2000, 1, 600).select(F.col("id").cast("double").alias("a"))
+    assert exact_quantiles(df, ["a"], [0.5])["a"]["q"] == [999.5]
