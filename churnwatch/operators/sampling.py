@@ -1,8 +1,9 @@
 """Repeatable splits, samples, perturbations and rule-based labels.
 
 Every random choice is a keyed draw: a hash of a seed, a purpose tag and the
-row's values.  Results therefore do not depend on partitioning or row order,
-and a recomputed partition after a lost executor draws the same values.
+row's values and, among equal rows, the copy's number.  Results therefore do not
+depend on partitioning or row order, and a recomputed partition after a lost
+executor draws the same values.
 Exact-size selections rank rows by their draw with ``keyed_positions``.
 """
 
@@ -21,6 +22,25 @@ def _all_cols(df: DataFrame):
     return [F.col(f"`{c}`") for c in df.columns]
 
 
+_COPY = "_copy"
+_COPIES_PER_TASK = 100_000
+
+
+def number_copies(df: DataFrame) -> DataFrame:
+    """The same rows with ``_copy``, which counts equal rows from 0.
+
+    Equal rows are counted before the shuffle and written out again after it.
+    A row with very many copies is written out by several tasks.
+    """
+    counted = df.groupBy(*_all_cols(df)).agg(F.count("*").alias("_rows"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = counted.where(F.col("_rows") <= _COPIES_PER_TASK).withColumn("_from", F.lit(0).cast("bigint"))
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("_rows") - 1, F.lit(_COPIES_PER_TASK).cast("bigint"))
+    many = counted.where(F.col("_rows") > _COPIES_PER_TASK).withColumn("_from", F.explode(starts)).repartition(tasks)
+    last = F.least(F.col("_from") + _COPIES_PER_TASK, F.col("_rows")) - 1
+    return few.unionByName(many).select(*_all_cols(df), F.explode(F.sequence("_from", last)).alias(_COPY))
+
+
 def stratified_split(df: DataFrame, seed: int = 42, test_share: float = 0.2,
                      validation_share: float = 0.25, label: str = LABEL) -> DataFrame:
     """Add ``split`` (train, validation or test), exact shares within each label.
@@ -28,7 +48,8 @@ def stratified_split(df: DataFrame, seed: int = 42, test_share: float = 0.2,
     Per label with n rows: test gets ceil(test_share * n) rows, validation
     ceil(validation_share * rest) of the remainder, train the others.
     """
-    ranked = keyed_positions(df, [label], keyed_uniform(seed, "split", *_all_cols(df)))
+    copies = number_copies(df)
+    ranked = keyed_positions(copies, [label], keyed_uniform(seed, "split", *_all_cols(copies)))
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.select(label, F.ceil(F.col("_n") * F.lit(test_share)).alias("_n_test"), "_n")
     sizes = sizes.select(label, "_n_test",
@@ -50,7 +71,8 @@ def new_ids(prefix: str, pos) -> F.Column:
 def sample_unlabelled(df: DataFrame, rows: int = 750, seed: int = 2026, label: str = LABEL,
                       prefix: str = "NEW-") -> DataFrame:
     """Exactly min(rows, n) rows without replacement, label dropped, fresh ``NEW-`` ids."""
-    ranked = keyed_positions(df, [], keyed_uniform(seed, "sample", *_all_cols(df)))
+    copies = number_copies(df)
+    ranked = keyed_positions(copies, [], keyed_uniform(seed, "sample", *_all_cols(copies)))
     chosen = ranked.where(F.col("_pos") <= F.lit(rows))
     keep = [c for c in df.columns if c not in (label, ID)]
     return chosen.select(new_ids(prefix, F.col("_pos")).alias(ID), *[F.col(f"`{c}`") for c in keep])
@@ -58,7 +80,8 @@ def sample_unlabelled(df: DataFrame, rows: int = 750, seed: int = 2026, label: s
 
 def inject_drift(df: DataFrame, share: float = 0.28, seed: int = 2026, flag: str | None = "shifted") -> DataFrame:
     """Shift a random share of rows toward more tickets and failures and lower satisfaction and usage."""
-    cols = _all_cols(df)
+    copies = number_copies(df)
+    cols = _all_cols(copies)
     chosen = keyed_uniform(seed, "drift", *cols) < F.lit(share)
     tickets = F.coalesce(F.col("support_ticket_count"), F.lit(0)) + keyed_int(seed, "tickets", 1, 4, *cols)
     failed = F.coalesce(F.col("failed_interactions"), F.lit(0)) + keyed_int(seed, "failed", 0, 2, *cols)
@@ -72,7 +95,7 @@ def inject_drift(df: DataFrame, share: float = 0.28, seed: int = 2026, flag: str
         "satisfaction_score": F.least(F.greatest(sat, F.lit(1.0)), F.lit(5.0)),
         "product_usage_score": F.least(F.greatest(use, F.lit(1.0)), F.lit(100.0)),
     }
-    x = df.withColumn("_chosen", chosen)
+    x = copies.withColumn("_chosen", chosen)
     out = [F.when(F.col("_chosen"), shifted[c]).otherwise(F.col(c)).alias(c) if c in shifted
            else F.col(f"`{c}`") for c in df.columns]
     if flag:
@@ -95,7 +118,8 @@ NULL_RATES = {
 def inject_nulls(df: DataFrame, rates: dict | None = None, seed: int = 42) -> DataFrame:
     """Blank each cell independently at its column's rate; other columns untouched."""
     rates = NULL_RATES if rates is None else rates
-    cols = _all_cols(df)
+    copies = number_copies(df)
+    cols = _all_cols(copies)
     out = []
     for c in df.columns:
         if c in rates:
@@ -103,7 +127,7 @@ def inject_nulls(df: DataFrame, rates: dict | None = None, seed: int = 42) -> Da
             out.append(F.when(hit, F.lit(None)).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(f"`{c}`"))
-    return df.select(*out)
+    return copies.select(*out)
 
 
 def make_demo_batch(df: DataFrame, rows: int = 750, seed: int = 2026, share: float = 0.28) -> DataFrame:

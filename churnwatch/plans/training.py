@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -17,8 +16,8 @@ from churnwatch.operators import models, sampling, tracking, validation
 from churnwatch.operators.preprocessing import fit_preprocessor
 from churnwatch.plans.accounts import write_profiles
 from churnwatch.session import checkpoint_root, work_dir
-from churnwatch.sources.sinks import append_table, write_json_record, write_table
-from churnwatch.sources.tables import Tables
+from churnwatch.sources.sinks import append_new, write_json_record, write_table
+from churnwatch.sources.tables import Tables, load_accounts, read_stored
 
 RUN_COLS = ["run_id", "session_id", "model_name"]
 SCORECARD_COLUMNS = ["model"] + [f"{s}_{m}" for s in ("validation", "test") for m in ev.METRICS + ["threshold"]]
@@ -97,25 +96,28 @@ def train_risk_models(spark: SparkSession, root: str, settings: models.ModelSett
                       F.lit(size.get("validation", 0)).cast("bigint").alias("validation_rows"),
                       F.lit(size.get("test", 0)).cast("bigint").alias("test_rows")))
     write_json_record(record, f"{out}/champion_record")
-    append_table(tracking.run_metrics(model_runs, scores), f"{registry}/run_metrics")
-    append_table(tracking.promotion_history(model_runs, scores), f"{registry}/promotions")
+    append_new(tracking.run_metrics(model_runs, scores), f"{registry}/run_metrics", "run_id")
+    append_new(tracking.session_champions(model_runs, scores), f"{registry}/promotions", "session_id")
     return card.select(*SCORECARD_COLUMNS)
 
 
-def champion_model(spark: SparkSession, root: str, settings: models.ModelSettings | None = None):
-    """The saved champion for the account table under ``root``, training it once if absent.
+def champion_model(spark: SparkSession, root: str, settings: models.ModelSettings | None = None,
+                   registry: str | None = None):
+    """The production champion of the registry; only an empty registry makes it train on the accounts under ``root``.
 
     Returns (model, threshold, model name, path).
     """
-    files = sorted(Tables(spark, root).raw("risk_accounts").inputFiles())
-    key = hashlib.sha1(json.dumps([root, files]).encode()).hexdigest()[:16]
-    base = f"{registry_root(spark)}/models/{key}"
-    try:
-        model, threshold, name = models.load_model(spark, f"{base}/champion")
-    except Exception:  # no saved champion for these tables yet
-        train_risk_models(spark, root, settings, out=base)
-        model, threshold, name = models.load_model(spark, f"{base}/champion")
-    return model, threshold, name, f"{base}/champion"
+    registry = registry or registry_root(spark)
+
+    def production():
+        return tracking.production_champion(read_stored(spark, f"{registry}/promotions", tracking.CHAMPIONS_SCHEMA))
+
+    champion = production()
+    if champion is None:
+        train_risk_models(spark, root, settings, registry=registry)
+        champion = production()
+    path = champion["artifact_path"]
+    return *models.load_model(spark, path), path
 
 
 def train_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -125,20 +127,15 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(models.logistic_terms(model, prep), "term string, coefficient double")
 
 
-def _train_split(spark: SparkSession, root: str) -> DataFrame:
-    split = sampling.stratified_split(Tables(spark, root).accounts())
-    return split.where(F.col("split") == "train").drop("split")
-
-
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Class-balanced random forest on the training split; feature importances per model input."""
-    model, prep = models.fit_model(_train_split(spark, root), "random_forest")
+    """Class-balanced random forest on every labelled row; feature importances per model input."""
+    model, prep = models.fit_model(Tables(spark, root).accounts(), "random_forest")
     return spark.createDataFrame(models.feature_importances(model, prep), "term string, importance double")
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """Gradient-boosted trees on the training split; feature importances per model input."""
-    model, prep = models.fit_model(_train_split(spark, root), "hist_gradient_boosting")
+    """Gradient-boosted trees on every labelled row; feature importances per model input."""
+    model, prep = models.fit_model(Tables(spark, root).accounts(), "hist_gradient_boosting")
     return spark.createDataFrame(models.feature_importances(model, prep), "term string, importance double")
 
 
@@ -150,23 +147,31 @@ def predict_probability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reload_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Scores of a fitted model before saving and after loading it in a fresh session."""
+    """Scores of a fitted model before saving and after loading it in a fresh session.
+
+    The model is saved with the threshold tuned on its validation accounts.
+    """
     accounts = Tables(spark, root).accounts()
-    train = _train_split(spark, root)
-    model, _ = models.fit_model(train, "logistic_regression")
-    path = f"{work_dir(spark, 'reload')}/model"
+    out = work_dir(spark, "reload")
+    write_table(sampling.stratified_split(accounts), f"{out}/splits", partition_by="split")
+    split = spark.read.parquet(f"{out}/splits")
+    model, _ = models.fit_model(split.where("split = 'train'").drop("split"), "logistic_regression")
+    validation = models.predict_probability(model, split.where("split = 'validation'"))
+    tuned = ev.best_threshold(validation.withColumn("model_name", F.lit("logistic_regression")), ["model_name"]).first()
     before = models.predict_probability(model, accounts, "probability_before")
-    models.save_model(model, path, 0.5, "logistic_regression")
-    fresh = spark.newSession()
-    loaded, _, _ = models.load_model(fresh, path)
+    models.save_model(model, f"{out}/model", tuned["threshold"] if tuned else 0.5, "logistic_regression")
+    loaded, _, _ = models.load_model(spark.newSession(), f"{out}/model")
     after = models.predict_probability(loaded, before, "probability_after")
     return after.select(ID, "probability_before", "probability_after")
 
 
 def evaluate_holdout(spark: SparkSession, root: str, threshold: float | None = None,
-                     model_path: str | None = None, out: str | None = None) -> DataFrame:
-    """Score the labelled accounts with a saved model; metrics at the given, stored or 0.5 threshold."""
-    accounts = Tables(spark, root).accounts()
+                     model_path: str | None = None, out: str | None = None, data: str | None = None) -> DataFrame:
+    """Score labelled accounts with a saved model; metrics at the given or the model's own threshold.
+
+    ``data`` is the path of a labelled table (Parquet or CSV) to use instead of the stored accounts.
+    """
+    accounts = load_accounts(spark, data) if data else Tables(spark, root).accounts()
     validation.require_passed(validation.validate_training(accounts), "holdout table")
     if model_path:
         model, stored, _ = models.load_model(spark, model_path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwatch.sources.tables import read_stored
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None,
                 mode: str = "overwrite") -> None:
@@ -27,6 +29,14 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_new(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet; returns the whole table."""
+    spark = df.sparkSession
+    known = read_stored(spark, path, df.schema).select(key).distinct()
+    append_table(df.join(known, key, "left_anti").select(*df.columns), path)
+    return read_stored(spark, path, df.schema)
+
+
 def write_json_record(df: DataFrame, path: str) -> None:
     """Write a small record table (metrics, champion, summary) as JSON lines."""
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)

@@ -21,6 +21,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _is_missing(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a job has written to ``path`` so far, or no rows where nothing is written yet.
+
+    The schema also types the partition columns, so that a text such as ``007``
+    stays a text.  Any other error than a missing path is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if not _is_missing(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     reader = spark.read
     try:
@@ -29,7 +47,7 @@ def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
             return reader.option("header", True).option("inferSchema", False).csv(path)
         return reader.format(fmt).load(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if _is_missing(exc):
             raise FileNotFoundError(f"table not found: {path}") from exc
         raise
 
