@@ -25,9 +25,11 @@ def shared_lists(posted: DataFrame) -> DataFrame:
     The leader is the node with the smallest hash, so lists of similar items tend to share it.
     """
     group = Window.partitionBy("key")
+    # Most keys have a single node.  Comparing plain numbers rules these out at the least cost.
+    several = (posted.withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
+               .where("low <> high").drop("low", "high"))
     rank = F.struct(F.xxhash64("node"), *[F.col(c) for c in posted.columns if c != "key"])
-    return (posted.withColumn("lead", F.min(rank).over(group)).withColumn("last", F.max(rank).over(group))
-            .where("lead.node <> last.node").drop("last"))
+    return several.withColumn("lead", F.min(rank).over(group))
 
 
 def likely_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:

@@ -137,8 +137,12 @@ def _postings(width: int, percent: int, limit: int, ranks) -> Callable:
 def _compare(width: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
+            # A document is in many pairs; its set is made once a batch.
+            nodes = pa.concat_arrays([batch.column(0), batch.column(1)]).to_numpy()
+            _, first, place = np.unique(nodes, return_index=True, return_inverse=True)
+            sets = list(_sets(pa.concat_arrays([batch.column(2), batch.column(3)]).take(pa.array(first)), width))
             linked = []
-            for a, b in zip(_sets(batch.column(2), width), _sets(batch.column(3), width)):
+            for a, b in zip(*([sets[k] for k in half] for half in np.split(place, 2))):
                 both = np.concatenate((a, b))
                 both.sort()
                 common = np.count_nonzero(both[1:] == both[:-1])
