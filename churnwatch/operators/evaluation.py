@@ -215,8 +215,7 @@ def model_scorecard(scores: DataFrame, run_cols=("run_id", "session_id", "model_
     test = scores.where(F.col("split") == "test")
     tuned = best_threshold(val, run_cols, label, score)
     thresholds = tuned.select(*run_cols, F.col("threshold").alias("_thr"))
-    # One row per model run: a bounded statistics table.
-    test_t = test.join(F.broadcast(thresholds), run_cols)
+    test_t = test.join(thresholds, run_cols)
     counts = confusion_counts(test_t, run_cols + ["_thr"], F.col("_thr"), label, score)
     auc = roc_auc(test, run_cols, label, score)
     m = metric_exprs()

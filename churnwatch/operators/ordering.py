@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwatch.operators.planning import materialize_small, maybe_broadcast
+from churnwatch.operators.planning import materialize_small
 
 DEFAULT_BUCKETS = 1024
 
@@ -44,11 +44,11 @@ def ordered_scan(df: DataFrame, group_cols, bucket_key: Column, order_cols, sums
         offs.append(F.lead("_t_first").over(wt).alias("_next_first"))
     renamed = [F.col(g).alias(f"_g_{i}") for i, g in enumerate(group_cols)]
     offsets = totals.select(*renamed, F.col("_bucket").alias("_ob"), *offs)
-    offsets, rows = materialize_small(offsets)
+    offsets = materialize_small(offsets)
     cond = F.col("_bucket") == F.col("_ob")
     for i, g in enumerate(group_cols):
         cond = cond & F.col(f"`{g}`").eqNullSafe(F.col(f"_g_{i}"))
-    joined = x.join(maybe_broadcast(offsets, rows), cond)
+    joined = x.join(offsets, cond)
     joined = joined.drop("_ob", *[f"_g_{i}" for i in range(len(group_cols))])
     wb = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     prev = wb.rowsBetween(Window.unboundedPreceding, -1)

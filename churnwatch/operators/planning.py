@@ -1,25 +1,18 @@
-"""Small plan helpers: size-checked broadcast of derived statistics tables."""
+"""A helper for small derived tables that a plan uses more than once."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Statistics tables up to this many rows are broadcast to the executors.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a derived statistics table once and keep it.
 
-def materialize_small(df: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a derived statistics table once, keep it, and count it.
-
-    The exact row count decides whether to broadcast it.  Lost blocks are
-    recomputed from the (short) lineage of the aggregate.
+    Spark then knows its exact size in bytes, and broadcasts it in joins only
+    below ``spark.sql.autoBroadcastJoinThreshold``.  Lost blocks are recomputed
+    from the (short) lineage of the aggregate.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df, df.count()
-
-
-def maybe_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is within ``limit`` rows; else leave the join to shuffle."""
-    return F.broadcast(df) if rows <= limit else df
+    df.count()
+    return df

@@ -2,7 +2,7 @@
 
 A batch may be scored more than once; the current scores of a batch are the
 rows of its latest run.  The latest run is found from a small aggregate of
-(batch, run) pairs and applied with a broadcast semi-join, so a batch that
+(batch, run) pairs and applied with a semi-join, so a batch that
 holds a large share of the rows is never gathered into one task.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnwatch.columns import BANDS, DEFAULT_HIGH, DEFAULT_MEDIUM
 from churnwatch.functions import action_of, band_of
-from churnwatch.operators.planning import materialize_small, maybe_broadcast
+from churnwatch.operators.planning import materialize_small
 
 BATCH = "batch_id"
 RUN = "scoring_run"
@@ -30,8 +30,8 @@ def latest_runs(scores: DataFrame) -> DataFrame:
 
 def current_batch_scores(scores: DataFrame) -> DataFrame:
     """Rows of each batch's latest scoring run, all columns unchanged."""
-    latest, rows = materialize_small(latest_runs(scores))
-    return scores.join(maybe_broadcast(latest, rows), [BATCH, RUN], "left_semi")
+    latest = materialize_small(latest_runs(scores))
+    return scores.join(latest, [BATCH, RUN], "left_semi")
 
 
 def with_band(scores: DataFrame, medium: float = DEFAULT_MEDIUM, high: float = DEFAULT_HIGH) -> DataFrame:
@@ -99,14 +99,14 @@ def equal_width_histogram(df: DataFrame, group_cols, value: str, bins: int) -> D
         *group_cols,
         F.when(F.col("_min") == F.col("_max"), F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(F.col("_min") == F.col("_max"), F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
-    ranges, rows = materialize_small(ranges)
+    ranges = materialize_small(ranges)
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     est = F.least(F.greatest(F.floor((F.col(value) - F.col("_lo")) / width), F.lit(0)), F.lit(bins - 1))
     # Settle values that float rounding put next to their bin, against the exact edges lo + i * w.
     v = F.col(value)
     down = F.when((est > 0) & (v < F.col("_lo") + est * width), est - 1).otherwise(est)
     b = F.when((down < bins - 1) & (v >= F.col("_lo") + (down + 1) * width), down + 1).otherwise(down).cast("int")
-    counts = (df.where(F.col(value).isNotNull()).join(maybe_broadcast(ranges, rows), group_cols)
+    counts = (df.where(F.col(value).isNotNull()).join(ranges, group_cols)
               .groupBy(*group_cols, b.alias("bin")).agg(F.count(F.lit(1)).alias("rows")))
     grid = ranges.select(*group_cols, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     w = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
