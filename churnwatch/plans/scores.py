@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwatch.operators import reports
+from churnwatch.operators import monitoring, reports
 from churnwatch.session import work_dir
 from churnwatch.sources.sinks import write_partitions
 from churnwatch.sources.tables import Tables
@@ -56,6 +56,17 @@ def prediction_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.prediction_trend(_current(spark, root), Tables(spark, root).scoring_batches())
 
 
+def risk_escalations(spark: SparkSession, root: str, medium: float = 0.35, high: float = 0.65) -> DataFrame:
+    """Accounts whose risk band rose since the last batch that scored them."""
+    return monitoring.risk_escalations(_current(spark, root), Tables(spark, root).scoring_batches(), medium, high)
+
+
+def monitor_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per scored batch, how well its scores agree with the known outcomes of its accounts."""
+    t = Tables(spark, root)
+    return monitoring.model_quality(_current(spark, root), t.accounts(), t.scoring_batches())
+
+
 # Reference SQL (DuckDB) of the jobs above; the tests compare each job with it.
 
 _BAND = ("CASE WHEN risk_probability >= 0.65 THEN 'high' WHEN risk_probability >= 0.35 THEN 'medium' "
@@ -133,3 +144,46 @@ SELECT batch_id, as_of, accounts, mean_probability, high_risk_share,
        mean_probability - lag(mean_probability) OVER w AS mean_probability_change,
        high_risk_share - lag(high_risk_share) OVER w AS high_risk_share_change
 FROM j WINDOW w AS (ORDER BY as_of NULLS LAST, batch_id)"""
+
+_SNAPSHOTS = "(SELECT batch_id, max(as_of) AS as_of FROM scoring_batches GROUP BY batch_id)"
+
+RISK_ESCALATIONS_SQL = f"""
+WITH known AS (
+  SELECT batch_id, customer_id, as_of, max(risk_probability) AS p
+  FROM ({CURRENT_BATCH_SCORES_SQL}) JOIN {_SNAPSHOTS} USING (batch_id)
+  WHERE NOT starts_with(customer_id, 'UPLOAD-') GROUP BY ALL),
+levels AS (SELECT *, CASE WHEN p >= 0.65 THEN 2 WHEN p >= 0.35 THEN 1 ELSE 0 END AS level FROM known),
+pairs AS (
+  SELECT *, lag(batch_id) OVER w AS before_id, lag(p) OVER w AS before_p, lag(level) OVER w AS before_level
+  FROM levels WINDOW w AS (PARTITION BY customer_id ORDER BY as_of, batch_id))
+SELECT batch_id, customer_id, as_of, before_id AS previous_batch_id, before_p AS previous_probability, p AS risk_probability,
+       ['low', 'medium', 'high'][before_level + 1] AS previous_category, ['low', 'medium', 'high'][level + 1] AS risk_category,
+       CASE level WHEN 2 THEN 'urgent retention/escalation review' ELSE 'proactive follow-up' END AS recommended_action
+FROM pairs WHERE level > before_level"""
+
+MONITOR_MODEL_QUALITY_SQL = f"""
+WITH outcomes AS (
+  SELECT customer_id, min(risk_label) AS label, min(risk_label) <> max(risk_label) AS disputed
+  FROM risk_accounts GROUP BY customer_id),
+rows AS (
+  SELECT batch_id, risk_probability AS p, disputed, CASE WHEN NOT disputed THEN label END AS label
+  FROM ({CURRENT_BATCH_SCORES_SQL}) LEFT JOIN outcomes USING (customer_id)),
+ranks AS (
+  SELECT *, CASE WHEN label IS NOT NULL THEN rank() OVER w + (count(*) OVER (PARTITION BY batch_id, label IS NULL, p) - 1) / 2.0 END AS r
+  FROM rows WINDOW w AS (PARTITION BY batch_id, label IS NULL ORDER BY p)),
+sums AS (
+  SELECT batch_id, count(*) AS scored_rows, count(*) FILTER (WHERE disputed) AS disputed_rows, count(label) AS labelled_rows,
+         avg(label) AS observed_rate, avg(p) FILTER (WHERE label IS NOT NULL) AS mean_probability,
+         count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg,
+         count(*) FILTER (WHERE label = 1 AND p >= 0.65) AS tp, count(*) FILTER (WHERE label = 0 AND p >= 0.65) AS fp,
+         sum(r) FILTER (WHERE label = 1) AS rank_sum
+  FROM ranks GROUP BY batch_id),
+rated AS (
+  SELECT *, CASE WHEN labelled_rows > 0 THEN coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0) END AS precision,
+         CASE WHEN labelled_rows > 0 THEN coalesce(tp::DOUBLE / nullif(pos, 0), 0) END AS recall,
+         CASE WHEN labelled_rows > 0 THEN coalesce(2.0::DOUBLE * tp / nullif(tp + fp + pos, 0), 0) END AS f1,
+         (rank_sum - pos * (pos + 1) / 2.0) / nullif(pos * neg, 0)::DOUBLE AS roc_auc
+  FROM sums LEFT JOIN {_SNAPSHOTS} USING (batch_id))
+SELECT batch_id, as_of, scored_rows, disputed_rows, labelled_rows, observed_rate, mean_probability, precision, recall, f1, roc_auc,
+       roc_auc - lag(roc_auc) OVER (ORDER BY as_of NULLS LAST, batch_id) AS roc_auc_change
+FROM rated"""

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwatch.columns import ID, LABEL
+from churnwatch.functions import round6
 from churnwatch.operators import evaluation as ev
 from churnwatch.operators import models, sampling, tracking, validation
 from churnwatch.operators.preprocessing import fit_preprocessor
-from churnwatch.plans.accounts import write_profiles
+from churnwatch.plans.accounts import store_splits, write_profiles
 from churnwatch.session import checkpoint_root, work_dir
 from churnwatch.sources.sinks import append_new, write_json_record, write_table
 from churnwatch.sources.tables import Tables, load_accounts, read_stored
@@ -188,3 +189,38 @@ def evaluate_holdout(spark: SparkSession, root: str, threshold: float | None = N
     write_table(ev.confusion_counts(scored, ["_all"], thr).drop("_all"), f"{out}/confusion_matrix")
     write_table(ev.roc_curve(scored, ["_all"]).drop("_all"), f"{out}/roc_curve")
     return spark.read.schema(result.schema).json(f"{out}/metrics")
+
+
+def evaluate_by_segment(spark: SparkSession, root: str, model_path: str | None = None, data: str | None = None,
+                        threshold: float | None = None, out: str | None = None) -> DataFrame:
+    """Metrics of a saved model over all rows of a labelled table, and per segment, region and contract.
+
+    Without ``data`` the test split of the stored accounts is used, without
+    ``model_path`` the production champion.  ``recall_gap`` is the group's recall
+    minus that of all rows.
+    """
+    out = out or work_dir(spark, "segments")
+    if data is None:
+        store_splits(spark, root, path=f"{out}/splits")
+        data = f"{out}/splits/split=test"
+    accounts = load_accounts(spark, data)
+    validation.require_passed(validation.validate_training(accounts), "labelled table")
+    model, stored, _ = models.load_model(spark, model_path) if model_path else champion_model(spark, root)[:3]
+    threshold = float(threshold if threshold is not None else stored if stored is not None else 0.5)
+    dimensions = ("customer_segment", "region", "contract_type")
+    write_table(models.predict_probability(model, accounts).select(*dimensions, LABEL, "risk_probability"), f"{out}/scores")
+    groups = [F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions]
+    groups.append(F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")))
+    rows = spark.read.parquet(f"{out}/scores").select(LABEL, "risk_probability", F.inline(F.array(*groups)))
+    # A missing value is a group of its own, marked so that joins find it.
+    rows = rows.withColumn("missing", F.col("value").isNull()).withColumn("value", F.coalesce("value", F.lit("")))
+    metrics = ev.classification_metrics(rows, ["dimension", "value", "missing"], threshold)
+    overall = metrics.where("dimension = 'all'").select(F.col("recall").alias("overall"))
+    gap = F.when(F.col("tp") + F.col("fn") > 0, round6(F.col("recall") - F.col("overall")))
+    # One row is joined to a row per group.
+    result = metrics.crossJoin(overall).select(
+        "dimension", F.when(~F.col("missing"), F.col("value")).alias("value"),
+        (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("rows"), "tp", "fp", "fn", "tn",
+        *ev.METRICS, gap.alias("recall_gap"), "threshold")
+    write_table(result, f"{out}/metrics")
+    return spark.read.schema(result.schema).parquet(f"{out}/metrics")
