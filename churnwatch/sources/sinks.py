@@ -9,10 +9,10 @@ from churnwatch.sources.tables import read_stored
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None,
                 mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path``, replacing what is there (CSV gets a header)."""
+    """Write ``df`` to ``path``, replacing what is there (CSV gets a header and keeps white space)."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.save(path)

@@ -8,7 +8,7 @@ column means missing and is read as null.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwatch.columns import ACCOUNT_COLUMNS, ID, LABEL, spark_type
@@ -92,6 +92,33 @@ def load_accounts(spark: SparkSession, path: str, fmt: str | None = None) -> Dat
     return type_account_columns(df, from_text=(fmt == "csv"))
 
 
+def load_upload(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV upload by column name; rows get ids by their position if the file has none.
+
+    Empty cells and the texts NA, NaN and null are missing; other text is kept
+    as it is.  Ids are ``UPLOAD-`` and the row's number in the file, from 1.
+    """
+    raw = _read(spark, path, "csv")
+    names = [c for c in (ID,) + ACCOUNT_COLUMNS if c in raw.columns]
+    names += [c for c in raw.columns if c not in names]
+
+    def value(c: str):
+        text = F.when(~F.col(f"`{c}`").isin("", "NA", "NaN", "null"), F.col(f"`{c}`"))
+        dtype = spark_type(c)
+        return (text if dtype == "string" else nan_to_null(text.cast("double")).cast(dtype)).alias(c)
+
+    if ID in names:
+        return raw.select(*map(value, names))
+    # Row numbers rise within each block of a file, so a block needs only the number of rows before it.
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block")
+    rows = raw.select(*map(value, names), block, F.monotonically_increasing_id().alias("_at"))
+    blocks = rows.groupBy("_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_block")) - F.col("_rows")
+    rows = rows.join(blocks.select("_block", "_first", before.alias("_before")), "_block")
+    position = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return rows.select(F.format_string("UPLOAD-%06d", position).alias(ID), *[F.col(f"`{c}`") for c in names])
+
+
 class Tables:
     """The tables under one root folder."""
 
