@@ -59,6 +59,36 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert got[5]["text"] == TEXTS[5] and got[8]["text"] is None and got[0]["key"] == "extra"
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.6])
+def test_near_lines_match_all_pairs(spark, similarity):
+    # Invented lines of few different words, each followed by copies with up to the allowed edits.
+    rng = np.random.default_rng(3)
+    lines = []
+    for size in [*range(1, 24), 40, 60] * 2:
+        line = [f"w{k}" for k in rng.integers(0, 300, size)]
+        lines.append(line)
+        for edits in {1, int((1 - similarity) * size + 1e-9)}:
+            copy = list(line)
+            for _ in range(edits):
+                at = int(rng.integers(0, len(copy) + 1))
+                copy[at: at + int(rng.integers(0, 2))] = [f"n{rng.integers(0, 300)}"] * int(rng.integers(0, 2))
+            lines.append(copy)
+    lines = [x for x in lines if x]
+    near = lambda a, b: _edits(lines[a], lines[b]) <= (1 - similarity) * max(len(lines[a]), len(lines[b])) + 1e-9
+    want = _components(range(len(lines)), near)
+    got = line_dedup.deduplicate_lines(_docs(spark, [" ".join(x) for x in lines]), min_words=1, similarity=similarity).collect()
+    assert {r["doc_id"] for r in got if r["removed_lines"]} == {k for k, part in want.items() if part != k}
+
+
 def test_archives_read_back_and_refer_to_the_smallest_page(spark):
     pages = spark.createDataFrame([(3, "http://a/\r\nb", "same"), (1, None, "same"), (2, "u", None), (4, "u", ""), (5, "u", "é" * 200_000)],
                                   "page_id long, url string, html string")
