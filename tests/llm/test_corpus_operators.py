@@ -56,7 +56,13 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     got = {r["doc_id"]: r for r in line_dedup.deduplicate_lines(_docs(spark)).collect()}
     assert got[0]["text"] == TEXTS[0] and got[1]["text"] == "" and got[11]["text"] == TEXTS[11]
     assert got[12]["text"] == TEXTS[12].split("\n")[1] and list(got[12]["removed_lines"]) == [0]
-    assert got[5]["text"] == TEXTS[5] and got[8]["text"] is None and got[0]["key"] == "extra"
+    assert got[8]["text"] is None and got[0]["key"] == "extra"
+
+
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    texts = ["All rights reserved.\nfirst", "second\nall rights  reserved.", "日本語の行です\nthird", "日本語の行です"]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(_docs(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "second", 2: texts[2], 3: ""}
 
 
 def _edits(a, b):
@@ -85,7 +91,7 @@ def test_near_lines_match_all_pairs(spark, similarity):
     lines = [x for x in lines if x]
     near = lambda a, b: _edits(lines[a], lines[b]) <= (1 - similarity) * max(len(lines[a]), len(lines[b])) + 1e-9
     want = _components(range(len(lines)), near)
-    got = line_dedup.deduplicate_lines(_docs(spark, [" ".join(x) for x in lines]), min_words=1, similarity=similarity).collect()
+    got = line_dedup.deduplicate_lines(_docs(spark, [" ".join(x) for x in lines]), similarity=similarity).collect()
     assert {r["doc_id"] for r in got if r["removed_lines"]} == {k for k, part in want.items() if part != k}
 
 
