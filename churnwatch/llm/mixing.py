@@ -35,7 +35,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = offsets[offsets < len(data)]
         first[edges] = inside[edges]
         words = np.diff(np.searchsorted(np.flatnonzero(first), offsets))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words)], ["id", "source", "size"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words), *batch.columns[3:]],
+                                         ["id", "source", "size", *batch.schema.names[3:]])
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -100,28 +101,38 @@ def _whole_copies(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 1) -> DataFrame:
+                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 1,
+                carry: bool = False) -> DataFrame:
     """(id, size, source_size, target, copies, taken) of every document.
 
     ``size`` counts words, ``taken`` is the words that the mix takes, ``copies``
     times ``size``.  See ``source_targets`` for the targets.  The same input gives
     the same mix.  Documents without a source are a source of their own; texts
     without words are taken once.  Repeated rows are rounded each on its own.
-    One task rounds a source, from one row per distinct length.
+    One task rounds a source, from one row per distinct length.  With ``carry``,
+    each row also has its document's columns, as the struct ``document``: ids
+    cannot lead back to repeated rows and rows without one.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
-    columns = docs.select(F.col(id_col).cast("long"), F.col(source_col).cast("string"), F.col(text_col).cast("string"))
-    rows = scratch.save(columns.mapInArrow(_counted, "id long, source string, size long"))
+    carried = ["document"] if carry else []
+    # Without an id the text draws, or else all such rows would draw the same number.
+    draw = F.when(F.col(id_col).isNull(), uniform_draw(seed, text_col)).otherwise(uniform_draw(seed, F.col(id_col).cast("long")))
+    columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
+                          F.col(text_col).cast("string").alias("text"), draw.alias("draw"),
+                          *[F.struct(*docs.columns).alias(c) for c in carried])
+    schema = columns.select("id", "source", F.lit(0).cast("long").alias("size"), "draw", *carried).schema
+    rows = scratch.save(columns.mapInArrow(_counted, schema))
     lengths = scratch.save(rows.groupBy("source", "size").agg(F.count("*").alias("documents")))
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     targets = scratch.save(source_targets(sizes, weights, share, most))
     rates = balanced_rates(lengths, targets, scratch)
     copies = scratch.save(rates.groupBy("source").applyInPandas(_whole_copies, "source string, size long, base long, extra long"))
     copies = copies.select(F.col("source").alias("s"), F.col("size").alias("z"), "base", "extra")
-    ranked = keyed_positions(rows, ["source", "size"], uniform_draw(seed, "id"))
+    ranked = keyed_positions(rows, ["source", "size"], F.col("draw"))
     taken = ranked.join(copies, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
     taken = taken.withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(
         F.col("base") + (F.col("_pos") <= F.col("extra")).cast("long")))
     targets = targets.withColumnRenamed("source", "t")
     return taken.join(targets, F.col("source").eqNullSafe(F.col("t"))).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
+        *carried)

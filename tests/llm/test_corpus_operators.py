@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from churnwatch.llm import chat_transcripts, embedding_links, line_dedup, mixing, ngram_join, quality_classifier, quality_rules
 from churnwatch.llm import sentencepiece_codec, sharding, warc
 from churnwatch.llm.scratch import Scratch
@@ -135,6 +136,17 @@ def test_mix_meets_its_targets(spark):
         assert all(r["taken"] <= 2 * r["size"] for r in mine) and mine[0]["target"] <= 2 * mine[0]["source_size"]
 
 
+def test_mixed_documents_keep_repeated_rows_and_rows_without_an_id(spark):
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, f"w{i % 3 and i} " * 5, "ab"[i % 2]) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want, got = Counter(), Counter()
+    for r in mixing.mix_sources(docs).collect():
+        want[r["doc_id"]] += r["copies"]
+    for r in corpus_pipeline.mix(spark, docs, "").collect():
+        got[r["doc_id"]] += 1
+    assert got == +want and got[None] > 0 and got[7] > 0
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((8, 16))
