@@ -2,9 +2,9 @@
 
 Every document gets a rate, its expected number of copies.  Rates are as close to
 the corpus as possible, in relative entropy, while each source reaches its target
-number of words and keeps the mean length of its documents.  The solution tilts
-documents exponentially in their length; Newton's method finds the two
-multipliers of each source from sums over its lengths.  Rates are then rounded to
+number of words and keeps the mean length of its documents.  One rate for all
+documents of a source, its target divided by its size, meets both, so the
+exponential tilt by length that Newton's method solves for is zero.  Rates are then rounded to
 whole copies, longest documents first, so that rounding errors cancel.
 """
 
