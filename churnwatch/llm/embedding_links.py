@@ -4,8 +4,10 @@ The graph starts from vectors that stand next to each other when sorted by the
 signs of random projections.  NN-descent then refines it: a vector's neighbours
 are compared with each other, since neighbours of neighbours are likely
 neighbours.  Where all neighbours of a vector are near duplicates, its list is
-full and may grow.  After every round a sample is compared with all vectors, and
-the search ends when the graph connects nearly all near duplicates found so.
+full and may grow.  A sample is compared with all vectors, and the search ends
+when the graph connects nearly all near duplicates of the sampled vectors.  If it
+does not get there, or if too few sampled vectors have near duplicates to tell,
+all vectors of a label are compared in blocks.
 
 Links lie within the connected components of the graph.  There they are counted
 exactly, in blocks, so lists need not hold large groups.
@@ -25,6 +27,8 @@ from churnwatch.llm.scratch import Scratch
 
 _TABLES, _BITS = 4, 16
 _BLOCK = 1024
+# The audit needs so many sampled vectors with links, and takes no more than so many vectors to find them.
+_TELLING, _MOST_AUDITED = 50, 10_000
 _EDGE = "a long, b long, cosine double"
 
 
@@ -113,18 +117,49 @@ def _local_join(best: int):
     return run
 
 
+def _linked(cell: pa.RecordBatch, threshold: float) -> np.ndarray:
+    """Which vectors of a cell link: those of its two blocks with each other, or those of its only one."""
+    units, side = _matrix(cell.column("unit")), cell.column("side").to_numpy()
+    linked = units @ units.T >= threshold
+    np.fill_diagonal(linked, False)
+    if side.min() != side.max():
+        linked &= side[:, None] != side[None, :]
+    return linked
+
+
+def _join_links(threshold: float):
+    """Links that connect whatever is connected within a cell, one per vector at most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _runs(batches, "cell"):
+            a, b = np.nonzero(np.triu(_linked(cell, threshold)))
+            part = np.arange(len(cell))
+            while (part[a] != part[b]).any():
+                least = np.minimum(part[a], part[b])
+                np.minimum.at(part, a, least)
+                np.minimum.at(part, b, least)
+            ids, moved = cell.column("id").to_numpy(), np.flatnonzero(part != np.arange(len(cell)))
+            yield _edges([ids[part[moved]]], [ids[moved]], [np.full(len(moved), threshold)])
+
+    return run
+
+
+def _cells(rows: DataFrame, group: str, parts: int) -> DataFrame:
+    """The vectors of each group in blocks, every two blocks in a cell of their own."""
+    groups = rows.groupBy(group).agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    placed = rows.join(groups, group).withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return cells.select(F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+                        F.col("block").alias("side"), "id", "copies", "unit").repartition(parts, "cell").sortWithinPartitions("cell")
+
+
 def _count_links(threshold: float):
     """Links between the two blocks of vectors in a cell, or within its only one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _runs(batches, "cell"):
             ids, copies = cell.column("id").to_numpy(), cell.column("copies").to_numpy()
-            units, side = _matrix(cell.column("unit")), cell.column("side").to_numpy()
-            linked = units @ units.T >= threshold
-            np.fill_diagonal(linked, False)
-            if side.min() != side.max():
-                linked &= side[:, None] != side[None, :]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ copies)], ["id", "links"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(_linked(cell, threshold) @ copies)], ["id", "links"])
 
     return run
 
@@ -154,7 +189,6 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     sorted_by_signs = (units.mapInArrow(_signatures, "table int, signs int, id long, label string, unit array<double>")
                        .repartitionByRange(parts, "table", "label", "signs", "id").sortWithinPartitions("table", "label", "signs", "id"))
     found = sorted_by_signs.mapInArrow(_adjacent(neighbours), _EDGE)
-    sample = units.orderBy(F.xxhash64("id")).limit(audited).toArrow()
     merged = None
 
     def graph(edges: DataFrame, width: int) -> DataFrame:
@@ -177,24 +211,31 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
                     q, x = np.nonzero(near >= threshold)
                     yield _edges([np.array([i for i, _ in queries])[q]], [batch.column("id").to_numpy()[at[x]]], [near[q, x]])
 
-    near_sample = scratch.save(units.mapInArrow(compare_sample, _EDGE).where("a <> b"))
-    for turn in range(rounds):
+    # Where links are rare, only a larger sample holds enough vectors that have any.
+    while True:
+        sample = units.orderBy(F.xxhash64("id")).limit(audited).toArrow()
+        near_sample = scratch.save(units.mapInArrow(compare_sample, _EDGE).where("a <> b"))
+        told = near_sample.select("a").distinct().count() >= _TELLING or len(sample) < audited
+        if told or audited >= _MOST_AUDITED:
+            break
+        audited *= 8
+    for turn in range(rounds if told else 0):
         edges = graph(found, neighbours << turn)
         merged = connected_components(edges.where(F.col("cosine") >= threshold).select("a", "b"), scratch)
         ends = near_sample.join(merged.select(F.col("node").alias("a"), F.col("component").alias("p")), "a", "left").join(
             merged.select(F.col("node").alias("b"), F.col("component").alias("q")), "b", "left")
-        met = ends.agg(F.avg(F.coalesce(F.col("p") == F.col("q"), F.lit(False)).cast("double"))).first()[0]
+        # Every sampled vector counts the same, however many links it has.
+        met = ends.groupBy("a").agg(F.avg(F.coalesce(F.col("p") == F.col("q"), F.lit(False)).cast("double")).alias("met"))
+        met = met.agg(F.avg("met")).first()[0]
         if turn and (met is None or met >= recall):
             break
         around = edges.select(F.col("a").alias("pivot"), F.col("b").alias("id")).unionAll(edges.select("a", "a").distinct().toDF("pivot", "id"))
         around = around.join(units.select("id", "unit"), "id").repartition(parts, "pivot").sortWithinPartitions("pivot")
         found = edges.unionAll(around.mapInArrow(_local_join(3), _EDGE))
+    else:
+        merged = connected_components(_cells(units, "label", parts).mapInArrow(_join_links(threshold), _EDGE).select("a", "b"), scratch)
 
-    groups = merged.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    placed = merged.join(groups, "component").join(units, F.col("node") == F.col("id")).withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select(F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-                         F.col("block").alias("side"), "id", "copies", "unit").repartition(parts, "cell").sortWithinPartitions("cell")
+    cells = _cells(merged.join(units, F.col("node") == F.col("id")), "component", parts)
     counted = cells.mapInArrow(_count_links(threshold), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
     known = equal.join(counted, F.col("first") == F.col("id"), "left").join(merged, F.col("first") == F.col("node"), "left").select(
         F.col("label").alias("l"), F.col("vector").alias("v"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

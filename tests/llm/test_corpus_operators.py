@@ -161,6 +161,20 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(got[i] == (0, i) for i in range(201, 205))
 
 
+def test_embeddings_are_compared_in_blocks_when_the_graph_misses_links(spark):
+    # Isolated pairs among random vectors, which one round of the graph search does not all find.
+    rng = np.random.default_rng(6)
+    first = rng.standard_normal((1500, 64))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    both = np.concatenate((first, first + rng.standard_normal(first.shape) * 0.035))
+    rows = [(i, x.tolist(), 0) for i, x in enumerate(both)]
+    got = embedding_links.embedding_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), rounds=1).collect()
+    units = both / np.linalg.norm(both, axis=1)[:, None]
+    linked = np.einsum("ij,ij->i", units[:1500], units[1500:]) >= 0.93
+    assert {r["vec_id"]: r["component_id"] for r in got if r["vec_id"] >= 1500} == {
+        i + 1500: i if linked[i] else i + 1500 for i in range(1500)}
+
+
 def test_encoding_is_the_models_own_at_any_cut(spark):
     import sentencepiece
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
