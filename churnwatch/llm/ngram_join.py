@@ -134,6 +134,15 @@ def _postings(width: int, percent: int, limit: int, ranks) -> Callable:
     return run
 
 
+def _with_fingerprints(width: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            nodes = [_fingerprint(members) for members in _sets(batch.column(0), width)]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch.column(0)], ["node", "text"])
+
+    return run
+
+
 def _compare(width: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
@@ -188,7 +197,10 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
         chosen = scratch.save(ends.join(nodes, "node"))
         found = likely_in(texts, "id", chosen, "first").join(chosen, F.col("id") == F.col("first"))
-        found = scratch.save(found.select("node", "text"))
+        # Sets that occur only in rows without an id are found by their fingerprint.
+        unnamed = texts.where("id is null").select("text").mapInArrow(_with_fingerprints(width), "node long, text string")
+        unnamed = unnamed.join(chosen.where("first is null").select("node"), "node", "left_semi").dropDuplicates(["node"])
+        found = scratch.save(found.select("node", "text").unionAll(unnamed))
         left, right = (found.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
         return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
             _compare(width, percent), "a long, b long")

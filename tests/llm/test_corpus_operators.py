@@ -49,6 +49,13 @@ def test_ngram_join_matches_all_pairs(spark):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_a_row_without_an_id_joins_documents(spark):
+    # Each text lacks some words of the next, so only the middle one links with both others.
+    rows = [(1, " ".join(BASE[:50])), (None, " ".join(BASE[5:55])), (2, " ".join(BASE[10:60]))]
+    got = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in got} == {1}
+
+
 def test_ngram_join_of_an_empty_table(spark):
     assert ngram_join.ngram_components(_docs(spark).where("false")).count() == 0
 
