@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwatch.llm.divergence import source_divergence
 from churnwatch.llm.embedding_links import embedding_components
+from churnwatch.llm.language_id import fit_languages, held_out, identify_languages
 from churnwatch.llm.line_dedup import deduplicate_lines
 from churnwatch.llm.mixing import mix_sources
 from churnwatch.llm.ngram_join import ngram_components
@@ -74,3 +76,15 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document a mixture of one and a half times the corpus takes."""
     return mix_sources(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that name theirs."""
+    docs = read_table(spark, root, "documents")
+    found = identify_languages(docs, fit_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), F.col("nearest").alias("lang_pred"), "score")
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that mark each source."""
+    return source_divergence(read_table(spark, root, "documents"))
