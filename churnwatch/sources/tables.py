@@ -8,12 +8,13 @@ column means missing and is read as null.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwatch.columns import ACCOUNT_COLUMNS, ID, LABEL, spark_type
 from churnwatch.functions import nan_to_null
 
+MISSING_CELLS = ("", "NA", "NaN", "null")
 _NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "n/a", "#N/A", "<NA>")
 
 
@@ -39,12 +40,32 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def csv_options(spans_lines: bool = False) -> dict:
+    """Spark's options for headed CSV as other tools write it: quotes inside quoted text are doubled."""
+    return {"header": True, "quote": '"', "escape": '"', "multiLine": spans_lines}
+
+
+def open_quotes(line: str) -> Column:
+    """Whether a line has an odd number of quotes; the first line of a record that spans several always has."""
+    return (F.length(line) - F.length(F.replace(F.col(line), F.lit('"'), F.lit("")))) % 2 == 1
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Headed CSV with every column as text, unless ``schema`` types them.
+
+    Files whose records span lines are read by one task each, all others in blocks.
+    """
+    spans = not spark.read.text(path).where(open_quotes("value")).isEmpty()
+    reader = spark.read.options(**csv_options(spans))
+    return (reader.schema(schema) if schema else reader.option("inferSchema", False)).csv(path)
+
+
 def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     reader = spark.read
     try:
         if fmt == "csv":
             # Every column is read as text and typed by name afterwards.
-            return reader.option("header", True).option("inferSchema", False).csv(path)
+            return read_csv(spark, path)
         return reader.format(fmt).load(path)
     except AnalysisException as exc:
         if _is_missing(exc):
@@ -103,7 +124,7 @@ def load_upload(spark: SparkSession, path: str) -> DataFrame:
     names += [c for c in raw.columns if c not in names]
 
     def value(c: str):
-        text = F.when(~F.col(f"`{c}`").isin("", "NA", "NaN", "null"), F.col(f"`{c}`"))
+        text = F.when(~F.col(f"`{c}`").isin(*MISSING_CELLS), F.col(f"`{c}`"))
         dtype = spark_type(c)
         return (text if dtype == "string" else nan_to_null(text.cast("double")).cast(dtype)).alias(c)
 
