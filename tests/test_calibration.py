@@ -46,7 +46,7 @@ def test_reasons_raise_the_score_and_come_in_order(spark, sf0001):
 
 
 def test_segments_add_up_to_all_rows(spark, sf0001, tmp_path):
-    model, _ = models.fit_model(Tables(spark, sf0001).accounts(), "logistic_regression", models.ModelSettings(lr_max_iter=5))
+    model, _ = models.fit_model(Tables(spark, sf0001).accounts(), "logistic_regression", models.ModelSettings(lr_max_steps=5))
     models.save_model(model, str(tmp_path), 0.4, "logistic_regression")
     rows = training.evaluate_by_segment(spark, sf0001, model_path=str(tmp_path)).collect()
     total = {}

@@ -60,6 +60,6 @@ def test_json_record_round_trip(spark, tmp_path):
 def test_preprocessing_model_gives_vectors(spark, sf0001):
     from churnwatch.sources.tables import Tables
     acc = Tables(spark, sf0001).accounts()
-    model, prep = models.fit_model(acc, "logistic_regression", models.ModelSettings(lr_max_iter=20))
+    model, prep = models.fit_model(acc, "logistic_regression", models.ModelSettings(lr_max_steps=20))
     vectors = models.preprocessing_model(model).transform(acc).select(models.FEATURES).first()[0]
     assert len(vectors) == prep.width

@@ -10,7 +10,7 @@ from churnwatch.plans import evaluation, scoring, training
 from churnwatch.sources.sinks import append_new, write_partitions
 from churnwatch.sources.tables import Tables, read_stored
 
-SMALL = models.ModelSettings(lr_max_iter=15, rf_trees=3, rf_depth=3, gbt_rounds=2, gbt_depth=2, gbt_bins=32)
+SMALL = models.ModelSettings(lr_max_steps=15, rf_trees=3, rf_depth=3, gbt_rounds=2, gbt_depth=2, gbt_bins=32)
 
 
 def test_scoring_loads_the_promoted_champion(spark, sf0001, tmp_path, monkeypatch):

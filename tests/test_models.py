@@ -76,3 +76,15 @@ def test_band_thresholds_are_checked(spark, sf0001):
     df = spark.createDataFrame([(0.6499996,)], "p double")
     from churnwatch.functions import rint6
     assert df.select(band_of(rint6(F.col("p")))).first()[0] == "high"
+
+
+def test_newton_needs_few_passes_and_both_labels(spark, sf0001, monkeypatch):
+    from churnwatch.operators import logistic
+    passes = []
+    monkeypatch.setattr(logistic, "_sums", lambda at, sums=logistic._sums: passes.append(at) or sums(at))
+    acc = Tables(spark, sf0001).accounts()
+    models.fit_model(acc, "logistic_regression")
+    assert 3 < len(passes) < 20 and np.abs(passes[-1] - passes[-2]).max() < 1e-6
+    rows = spark.createDataFrame([([1.0], 1.0, 1.0), ([3.0], 1.0, 1.0)], "features array<double>, label double, weight double")
+    with pytest.raises(ValueError):
+        logistic.newton_coefficients(rows, 1)
