@@ -23,13 +23,19 @@ def shared_lists(posted: DataFrame) -> DataFrame:
     """The rows (key, node, ...) of lists with two nodes or more, each with its list's ``lead``.
 
     The leader is the node with the smallest hash, so lists of similar items tend to share it.
+    Where ``posted`` has a column ``short``, pairs need a short row of the item with the smaller
+    ``size``: other lists and rows go, and the leader's row is short.
     """
     group = Window.partitionBy("key")
     # Most keys have a single node.  Comparing plain numbers rules these out at the least cost.
     several = (posted.withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
                .where("low <> high").drop("low", "high"))
     rank = F.struct(F.xxhash64("node"), *[F.col(c) for c in posted.columns if c != "key"])
-    return several.withColumn("lead", F.min(rank).over(group))
+    if "short" not in posted.columns:
+        return several.withColumn("lead", F.min(rank).over(group))
+    least = F.min(F.when(F.col("short"), F.col("size"))).over(group)
+    several = several.withColumn("least", least).where("size >= least").drop("least")
+    return several.withColumn("lead", F.min(F.when(F.col("short"), rank)).over(group))
 
 
 def likely_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
@@ -42,13 +48,14 @@ def likely_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) ->
 
 
 def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame], DataFrame], scratch: Scratch,
-                links: DataFrame | None = None, enough: Column | None = None, order: list[str] = ()) -> DataFrame:
+                links: DataFrame | None = None, enough: Column | None = None, order: list[str] = (),
+                varying: list[str] = ()) -> DataFrame:
     """(node, component) of all linked nodes.
 
     ``lists`` comes from ``shared_lists``.  ``may_link`` rules out pairs by their
     columns, named with the endings ``_a`` and ``_b``, and ``enough`` also by
     ``shared``, the number of lists in which a pair meets.  ``order`` names columns
-    whose neighbours in a list are the likeliest to link.  ``compare`` returns
+    whose neighbours in a list are the likeliest to link, ``varying`` those that differ between a node's lists.  ``compare`` returns
     those pairs (a, b) that link.  ``links`` are known beforehand.
     """
     columns = [c for c in lists.columns if c not in ("key", "lead")]
@@ -57,7 +64,7 @@ def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame
         return [F.col(source + c).alias(f"{c}_{ending}") for c in columns]
 
     def pairs(rows: DataFrame) -> DataFrame:
-        chosen = rows.where(may_link).select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+        chosen = rows.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         return scratch.save(chosen.distinct())
 
     def still_apart(merged: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame
         ends = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q"))
         return scratch.save(placed.join(ends.where("p <> q").select("key"), "key"))
 
-    found = compare(pairs(lists.where("lead.node <> node").select(*side("a", "lead."), *side("b"))))
+    found = compare(pairs(lists.where("lead.node <> node").select(*side("a", "lead."), *side("b")).where(may_link)))
     links = scratch.save(found.unionAll(links) if links is not None else found)
     apart = still_apart(connected_components(links, scratch))
 
@@ -73,7 +80,7 @@ def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame
     columns.append("part")
     near = Window.partitionBy("key").orderBy(*order, F.xxhash64("key", "node"))
     beside = apart.withColumn("before", F.lag(F.struct(*columns)).over(near)).where("before.part <> part")
-    links = scratch.save(links.unionAll(compare(pairs(beside.select(*side("a", "before."), *side("b"))))))
+    links = scratch.save(links.unionAll(compare(pairs(beside.select(*side("a", "before."), *side("b")).where(may_link)))))
     columns.pop()
     apart = still_apart(connected_components(links, scratch))
 
@@ -81,5 +88,5 @@ def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame
     met = apart.select("key", *side("a")).join(apart.select("key", *side("b")), "key").where(
         may_link & (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b")))
     if enough is not None:
-        met = met.groupBy(*[f"{c}_{x}" for c in columns for x in "ab"]).agg(F.count("*").alias("shared")).where(enough)
+        met = met.groupBy(*[f"{c}_{x}" for c in columns if c not in varying for x in "ab"]).agg(F.count("*").alias("shared")).where(enough)
     return connected_components(scratch.save(links.unionAll(compare(pairs(met)))), scratch)

@@ -8,7 +8,8 @@ the size of the set:
   subset in common are linked, and no text is compared;
 * large sets scan inverted lists of n-grams.  A set posts only as many of its
   n-grams, rarest first, as make sure that linked sets meet in one list.
-  Sets that meet are compared exactly.
+  The smaller set of a pair needs fewer than the larger one, so lists without a
+  posting from such a shorter part go.  Sets that meet are compared exactly.
 
 The size between the two is the one with the least estimated cost.
 """
@@ -27,7 +28,9 @@ from churnwatch.llm.lists import likely_in, merge_lists, shared_lists
 from churnwatch.llm.scratch import Scratch
 from churnwatch.llm.words import bounded, fold_case, hash_words, shingle_sets, text_buffer
 
-_SLOTS = 1 << 20
+_SLOTS = 1 << 22
+_FREQUENT = 8  # sets that share an n-gram
+_HALF = np.uint64(1 << 63)
 _LARGEST_SUBSET_SIZE = 12
 _LIST_COST = 30  # a posted n-gram with its sort and exact comparisons, in listed subsets
 
@@ -44,36 +47,48 @@ def _fingerprint(members: np.ndarray) -> int:
 
 
 def _summaries(width: int) -> Callable:
-    """Per document the size and fingerprint of its set; per task, how often each slot of n-grams occurs."""
+    """Per document the size and fingerprint of its set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = np.zeros(_SLOTS, np.int64)
-        names = ["id", "size", "node", "slot", "hits"]
         for batch in bounded(batches):
             sizes, nodes = [], []
             for members in _sets(batch.column(1), width):
                 sizes.append(len(members))
                 nodes.append(_fingerprint(members))
-                np.add.at(hits, members & np.uint64(_SLOTS - 1), 1)
-            none = pa.nulls(len(sizes), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()),
-                                              pa.array(nodes, pa.int64()), none, none], names)
-        # Slots near the average say nothing; only crowded ones hold a frequent n-gram.
-        slots = np.flatnonzero(hits > 4 + 3 * hits.mean())
-        none = pa.nulls(len(slots), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(slots), pa.array(hits[slots])], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())], ["id", "size", "node"])
 
     return run
 
 
-def _slot_ranks(slots: DataFrame) -> np.ndarray:
-    """A byte per slot, higher where n-grams are more frequent: 1 MB whatever the input.
+def _low_ngrams(width: int) -> Callable:
+    """The n-grams with the lower half of all hashes.  Sets post a quarter, lowest first, so others seldom matter."""
 
-    It sets the order in which sets post their n-grams, and so the length of the
-    lists, never the result.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in bounded(batches):
+            found = []
+            for members in _sets(batch.column(0), width):
+                node = _fingerprint(members)
+                if node not in seen:
+                    seen.add(node)
+                    found.append(members[: np.searchsorted(members, _HALF)])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["key"])
+
+    return run
+
+
+def _ngram_ranks(texts: DataFrame, width: int) -> np.ndarray:
+    """A byte per slot of n-grams, higher where one is in many sets: 4 MB whatever the input.
+
+    N-grams are counted over all texts.  The ranks set the order in which sets post
+    their n-grams, and so the length of the lists, never the result.
     """
+    counted = texts.mapInArrow(_low_ngrams(width), "key long").repartition("key").groupBy("key").count()
+    slot = F.col("key").bitwiseAND(F.lit(_SLOTS - 1)).cast("int").alias("slot")
+    frequent = counted.where(F.col("count") >= _FREQUENT).groupBy(slot).agg(F.log2(F.max("count")).cast("int").alias("rank"))
     ranks = np.zeros(_SLOTS, np.uint8)
-    table = slots.groupBy("slot").agg(F.log2(F.sum("hits")).cast("int").alias("rank")).toArrow()
+    table = frequent.toArrow()
     ranks[table["slot"].to_numpy()] = table["rank"].to_numpy()
     return ranks
 
@@ -105,7 +120,7 @@ def _postings(width: int, percent: int, limit: int, ranks) -> Callable:
         order = ranks.value
         seen: set[int] = set()
         for batch in bounded(batches):
-            keys, subsets, nodes, sizes = [], [], [], []
+            keys, subsets, nodes, sizes, shorts = [], [], [], [], []
             for members in _sets(batch.column(0), width):
                 n, node = len(members), _fingerprint(members)
                 if not n or node in seen:
@@ -116,20 +131,21 @@ def _postings(width: int, percent: int, limit: int, ranks) -> Callable:
                     for k in _subset_sizes(n, percent):
                         chosen = np.array(list(combinations(members, k)), np.uint64)
                         places = np.arange(1, 2 * k, 2, dtype=np.uint64)
-                        parts.append((k, (chosen * places).sum(axis=1)))
+                        parts.append((k, (chosen * places).sum(axis=1), 0))
                 # Small sets that can link with a large one post n-grams too.
                 if 100 * n > percent * limit:
                     ranked = members >> np.uint64(6) | order[members & np.uint64(_SLOTS - 1)].astype(np.uint64) << np.uint64(58)
                     count = n - -(-percent * n // 100) + 1
-                    parts.append((0, np.partition(ranked, count - 1)[:count]))
-                for k, part in parts:
+                    parts.append((0, np.sort(np.partition(ranked, count - 1)[:count]), n - -(-2 * percent * n // (100 + percent)) + 1))
+                for k, part, short in parts:
                     keys.append(part)
                     subsets.append(np.full(len(part), k, np.int32))
                     nodes.append(np.full(len(part), node, np.int64))
                     sizes.append(np.full(len(part), n, np.int64))
+                    shorts.append(np.arange(len(part)) < short)
             if keys:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *(
-                    pa.array(np.concatenate(x)) for x in (subsets, nodes, sizes))], ["key", "subset", "node", "size"])
+                    pa.array(np.concatenate(x)) for x in (subsets, nodes, sizes, shorts))], ["key", "subset", "node", "size", "short"])
 
     return run
 
@@ -178,15 +194,14 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     spark = docs.sparkSession
     scratch = Scratch(spark, "ngram_join")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    seen = scratch.save(texts.mapInArrow(_summaries(width), "id long, size long, node long, slot long, hits long"))
-    sets = seen.where("slot is null").select("id", "size", "node")
+    sets = scratch.save(texts.mapInArrow(_summaries(width), "id long, size long, node long"))
     nodes = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("first"))
     sizes = sets.where(F.col("size").between(1, _LARGEST_SUBSET_SIZE)).groupBy("size").count()
     limit = subset_limit({r["size"]: r["count"] for r in sizes.collect()}, percent)
-    ranks = spark.sparkContext.broadcast(_slot_ranks(seen.where("slot is not null")))
+    ranks = spark.sparkContext.broadcast(_ngram_ranks(texts.select("text"), width))
 
     posted = scratch.save(texts.select("text").mapInArrow(_postings(width, percent, limit, ranks),
-                                                          "key long, subset int, node long, size long"))
+                                                          "key long, subset int, node long, size long, short boolean"))
     # Whatever links within a common subset links with the smallest set there.
     by_subset = posted.where("subset > 0")
     least = by_subset.groupBy("key", "subset").agg(F.min(F.struct("size", "node")).alias("least"))
@@ -206,10 +221,11 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             _compare(width, percent), "a long, b long")
 
     least_size, most_size = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    # Two sets can have in common what they share among their posted n-grams, and all the rest.
-    most_common = F.col("shared") + most_size * percent / 100
+    # Two sets can have in common what they share among these n-grams, and all the rest of one of them.
+    most_common = F.col("shared") + F.greatest(least_size * 2 * percent / (100 + percent), most_size * percent / 100)
+    smaller_is_short = (F.col("short_a") & (F.col("size_a") <= F.col("size_b"))) | (F.col("short_b") & (F.col("size_b") <= F.col("size_a")))
     merged = merge_lists(scratch.save(shared_lists(posted.where("subset = 0").drop("subset"))),
-                         100 * least_size >= percent * most_size, compare, scratch,
+                         smaller_is_short & (100 * least_size >= percent * most_size), compare, scratch, varying=["short"],
                          links=by_subset.select(F.col("least.node").alias("a"), F.col("node").alias("b")),
                          enough=most_common * (100 + percent) >= percent * (least_size + most_size))
 
