@@ -19,18 +19,21 @@ from churnwatch.llm.scratch import Scratch
 _SLOTS = 1 << 20
 
 
-def shared_lists(posted: DataFrame) -> DataFrame:
+def shared_lists(posted: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """The rows (key, node, ...) of lists with two nodes or more, each with its list's ``lead``.
 
     The leader is the node with the smallest hash, so lists of similar items tend to share it.
     Where ``posted`` has a column ``short``, pairs need a short row of the item with the smaller
-    ``size``: other lists and rows go, and the leader's row is short.
+    ``size``: other lists and rows go, and the leader's row is short.  ``details`` has more
+    columns per node, fetched for the remaining rows only.
     """
     group = Window.partitionBy("key")
     # Most keys have a single node.  Comparing plain numbers rules these out at the least cost.
     several = (posted.withColumn("low", F.min("node").over(group)).withColumn("high", F.max("node").over(group))
                .where("low <> high").drop("low", "high"))
-    rank = F.struct(F.xxhash64("node"), *[F.col(c) for c in posted.columns if c != "key"])
+    if details is not None:
+        several = several.join(details, "node")
+    rank = F.struct(F.xxhash64("node"), *[F.col(c) for c in several.columns if c != "key"])
     if "short" not in posted.columns:
         return several.withColumn("lead", F.min(rank).over(group))
     least = F.min(F.when(F.col("short"), F.col("size"))).over(group)

@@ -72,11 +72,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     Learns from all labelled documents but a held-out fifth; null labels and
     labels other than 0 and 1 are left out.  Null texts score as empty ones.
-    Repeated ids give a row each.  A null id counts as held out.
+    Repeated ids give a row each.  A null id counts as held out.  Without labelled
+    documents of both classes nothing can be told apart, and every score is 0.5.
     """
     scratch = Scratch(docs.sparkSession, "quality")
     stats = scratch.save(text_stats(docs, id_col, text_col).select("id", *FEATURES))
-    model = fit(labelled(stats, labels, id_col, label_col))
-    scored = stats.mapInArrow(_scores(model), "id long, score double")
+    known = labelled(stats, labels, id_col, label_col)
+    if known.where("label in (0, 1)").select("label").distinct().count() == 2:
+        scored = stats.mapInArrow(_scores(fit(known)), "id long, score double")
+    else:
+        scored = stats.select("id", F.lit(0.5).alias("score"))
     return scored.select(F.col("id").alias(id_col), F.coalesce(held_out(), F.lit(True)).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -87,11 +87,11 @@ def train(rows: np.ndarray, labels: np.ndarray, directions: np.ndarray, trees: i
     return Forest(features, limits, leaves, base)
 
 
-def _verdicts(forest: Forest, threshold: float) -> Callable:
+def _verdicts(forest: Forest | None, threshold: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = {c: batch.column(c).to_numpy() for c in COUNTS}
-            scores = forest.score(np.stack([batch.column(c).to_numpy() for c in FEATURES], 1))
+            scores = forest.score(np.stack([batch.column(c).to_numpy() for c in FEATURES], 1)) if forest else np.ones(batch.num_rows)
             failed = (counts["n_words"] < 20) | (100 * counts["n_repeat_words"] > 30 * counts["n_words"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *map(pa.array, counts.values()), pa.array(failed), pa.array(scores),
@@ -110,13 +110,14 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     The trees learn from at most ``training_rows`` labelled documents, taken by a
     hash of the id, without the held-out fifth.  Null texts count as empty.
-    Repeated ids give a row each.
+    Repeated ids give a row each.  Without labelled documents only the fixed limits hold, and every score is 1.
     """
     scratch = Scratch(docs.sparkSession, "quality_rules")
     stats = scratch.save(text_stats(docs, id_col, text_col))
     sample = (labelled(stats, labels, id_col, label_col).orderBy(F.xxhash64("id"), *FEATURES, "label")
               .limit(training_rows).toArrow())
     rows = np.stack([sample[c].to_numpy() for c in FEATURES], 1)
-    forest = train(rows, sample["label"].to_numpy(), np.array([DIRECTIONS.get(f, 0) for f in FEATURES]))
+    directions = np.array([DIRECTIONS.get(f, 0) for f in FEATURES])
+    forest = train(rows, sample["label"].to_numpy(), directions) if len(rows) else None
     schema = "id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, score double, kept boolean"
     return stats.mapInArrow(_verdicts(forest, threshold), schema).withColumnRenamed("id", id_col)

@@ -27,7 +27,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwatch.llm.scratch import Scratch
+from churnwatch.llm.scratch import Scratch, unused_name
 from churnwatch.llm.words import bounded
 
 CHUNK = 16_384
@@ -171,13 +171,14 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", chunk
     scratch = Scratch(spark, "sentencepiece")
     name = _ship(spark, model_file)
     rest = [c for c in docs.columns if c not in (text_col, "tokens")]
-    docs = docs.select(F.col(text_col).cast("string").alias("_text"), *rest)
-    giant = F.coalesce(F.length("_text") > 2 * chunk, F.lit(False))
+    text, key = unused_name(docs, "_text"), unused_name(docs, "_key")
+    docs = docs.select(F.col(text_col).cast("string").alias(text), *rest)
+    giant = F.coalesce(F.length(text) > 2 * chunk, F.lit(False))
     schema = docs.select(F.lit(None).cast("array<int>").alias("tokens"), *rest).schema
     short = docs.where(~giant).mapInArrow(_encode_texts(name), schema)
 
-    giants = docs.where(giant).withColumn("_key", F.xxhash64("_text"))
-    rows = giants.select("_key", "_text").dropDuplicates(["_key"]).mapInArrow(
+    giants = docs.where(giant).withColumn(key, F.xxhash64(text))
+    rows = giants.select(key, text).dropDuplicates([key]).mapInArrow(
         _chunks(name, chunk), "key long, chunk int, text string, left array<array<int>>, right array<array<int>>")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = scratch.save(rows.repartition(parts, "key", "chunk").mapInArrow(
@@ -188,7 +189,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", chunk
                                                         F.get("right", F.col("to")).alias("right"))
     encoded = placed.mapInArrow(_encode_chunks(name), "key long, chunk int, ids array<int>").groupBy("key").agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda x: x["ids"])).alias("tokens"))
-    long = giants.join(encoded.withColumnRenamed("key", "_key"), "_key").select("tokens", *rest)
+    long = giants.join(encoded.withColumnRenamed("key", key), key).select("tokens", *rest)
     return short.unionAll(long).select(*rest, "tokens")
 
 
