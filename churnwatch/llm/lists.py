@@ -51,15 +51,14 @@ def likely_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) ->
 
 
 def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame], DataFrame], scratch: Scratch,
-                links: DataFrame | None = None, enough: Column | None = None, order: list[str] = (),
-                varying: list[str] = ()) -> DataFrame:
+                links: DataFrame | None = None, order: list[str] = ()) -> DataFrame:
     """(node, component) of all linked nodes.
 
     ``lists`` comes from ``shared_lists``.  ``may_link`` rules out pairs by their
-    columns, named with the endings ``_a`` and ``_b``, and ``enough`` also by
-    ``shared``, the number of lists in which a pair meets.  ``order`` names columns
-    whose neighbours in a list are the likeliest to link, ``varying`` those that differ between a node's lists.  ``compare`` returns
-    those pairs (a, b) that link.  ``links`` are known beforehand.
+    columns, named with the endings ``_a`` and ``_b``; a pair that links must pass in
+    one list at least.  ``order`` names columns whose neighbours in a list are the
+    likeliest to link.  ``compare`` returns those pairs (a, b) that link.  ``links``
+    are known beforehand.
     """
     columns = [c for c in lists.columns if c not in ("key", "lead")]
 
@@ -90,6 +89,4 @@ def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame
     columns.append("part")
     met = apart.select("key", *side("a")).join(apart.select("key", *side("b")), "key").where(
         may_link & (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b")))
-    if enough is not None:
-        met = met.groupBy(*[f"{c}_{x}" for c in columns if c not in varying for x in "ab"]).agg(F.count("*").alias("shared")).where(enough)
     return connected_components(scratch.save(links.unionAll(compare(pairs(met)))), scratch)

@@ -8,8 +8,9 @@ the size of the set:
   subset in common are linked, and no text is compared;
 * large sets scan inverted lists of n-grams.  A set posts only as many of its
   n-grams, rarest first, as make sure that linked sets meet in one list.
-  The smaller set of a pair needs fewer than the larger one, so lists without a
-  posting from such a shorter part go.  Sets that meet are compared exactly.
+  A posting tells how many n-grams follow it.  The first that two sets have in
+  common so bounds their overlap, and rules out sets that share but a passage.
+  The others are compared exactly.
 
 The size between the two is the one with the least estimated cost.
 """
@@ -30,7 +31,6 @@ from churnwatch.llm.words import bounded, fold_case, hash_words, shingle_sets, t
 
 _SLOTS = 1 << 22
 _FREQUENT = 8  # sets that share an n-gram
-_HALF = np.uint64(1 << 63)
 _LARGEST_SUBSET_SIZE = 12
 _LIST_COST = 30  # a posted n-gram with its sort and exact comparisons, in listed subsets
 
@@ -60,8 +60,8 @@ def _summaries(width: int) -> Callable:
     return run
 
 
-def _low_ngrams(width: int) -> Callable:
-    """The n-grams with the lower half of all hashes.  Sets post a quarter, lowest first, so others seldom matter."""
+def _ngrams(width: int) -> Callable:
+    """The n-grams of all sets; a set that repeats within a task counts once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -71,7 +71,7 @@ def _low_ngrams(width: int) -> Callable:
                 node = _fingerprint(members)
                 if node not in seen:
                     seen.add(node)
-                    found.append(members[: np.searchsorted(members, _HALF)])
+                    found.append(members)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["key"])
 
@@ -84,7 +84,7 @@ def _ngram_ranks(texts: DataFrame, width: int) -> np.ndarray:
     N-grams are counted over all texts.  The ranks set the order in which sets post
     their n-grams, and so the length of the lists, never the result.
     """
-    counted = texts.mapInArrow(_low_ngrams(width), "key long").repartition("key").groupBy("key").count()
+    counted = texts.mapInArrow(_ngrams(width), "key long").repartition("key").groupBy("key").count()
     slot = F.col("key").bitwiseAND(F.lit(_SLOTS - 1)).cast("int").alias("slot")
     frequent = counted.where(F.col("count") >= _FREQUENT).groupBy(slot).agg(F.log2(F.max("count")).cast("int").alias("rank"))
     ranks = np.zeros(_SLOTS, np.uint8)
@@ -120,7 +120,7 @@ def _postings(width: int, percent: int, limit: int, ranks) -> Callable:
         order = ranks.value
         seen: set[int] = set()
         for batch in bounded(batches):
-            keys, subsets, nodes, sizes, shorts = [], [], [], [], []
+            keys, subsets, nodes, sizes, rests = [], [], [], [], []
             for members in _sets(batch.column(0), width):
                 n, node = len(members), _fingerprint(members)
                 if not n or node in seen:
@@ -131,21 +131,21 @@ def _postings(width: int, percent: int, limit: int, ranks) -> Callable:
                     for k in _subset_sizes(n, percent):
                         chosen = np.array(list(combinations(members, k)), np.uint64)
                         places = np.arange(1, 2 * k, 2, dtype=np.uint64)
-                        parts.append((k, (chosen * places).sum(axis=1), 0))
+                        parts.append((k, (chosen * places).sum(axis=1)))
                 # Small sets that can link with a large one post n-grams too.
                 if 100 * n > percent * limit:
                     ranked = members >> np.uint64(6) | order[members & np.uint64(_SLOTS - 1)].astype(np.uint64) << np.uint64(58)
                     count = n - -(-percent * n // 100) + 1
-                    parts.append((0, np.sort(np.partition(ranked, count - 1)[:count]), n - -(-2 * percent * n // (100 + percent)) + 1))
-                for k, part, short in parts:
+                    parts.append((0, np.sort(np.partition(ranked, count - 1)[:count])))
+                for k, part in parts:
                     keys.append(part)
                     subsets.append(np.full(len(part), k, np.int32))
                     nodes.append(np.full(len(part), node, np.int64))
                     sizes.append(np.full(len(part), n, np.int64))
-                    shorts.append(np.arange(len(part)) < short)
+                    rests.append(n - np.arange(len(part)))
             if keys:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *(
-                    pa.array(np.concatenate(x)) for x in (subsets, nodes, sizes, shorts))], ["key", "subset", "node", "size", "short"])
+                    pa.array(np.concatenate(x)) for x in (subsets, nodes, sizes, rests))], ["key", "subset", "node", "size", "rest"])
 
     return run
 
@@ -201,7 +201,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ranks = spark.sparkContext.broadcast(_ngram_ranks(texts.select("text"), width))
 
     posted = scratch.save(texts.select("text").mapInArrow(_postings(width, percent, limit, ranks),
-                                                          "key long, subset int, node long, size long, short boolean"))
+                                                          "key long, subset int, node long, size long, rest long"))
     # Whatever links within a common subset links with the smallest set there.
     by_subset = posted.where("subset > 0")
     least = by_subset.groupBy("key", "subset").agg(F.min(F.struct("size", "node")).alias("least"))
@@ -220,14 +220,12 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(
             _compare(width, percent), "a long, b long")
 
-    least_size, most_size = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    # Two sets can have in common what they share among these n-grams, and all the rest of one of them.
-    most_common = F.col("shared") + F.greatest(least_size * 2 * percent / (100 + percent), most_size * percent / 100)
-    smaller_is_short = (F.col("short_a") & (F.col("size_a") <= F.col("size_b"))) | (F.col("short_b") & (F.col("size_b") <= F.col("size_a")))
-    merged = merge_lists(scratch.save(shared_lists(posted.where("subset = 0").drop("subset"))),
-                         smaller_is_short & (100 * least_size >= percent * most_size), compare, scratch, varying=["short"],
-                         links=by_subset.select(F.col("least.node").alias("a"), F.col("node").alias("b")),
-                         enough=most_common * (100 + percent) >= percent * (least_size + most_size))
+    # From the first n-gram that two sets share, they have in common what is left of either at most.
+    enough_left = F.least("rest_a", "rest_b") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+    # The smaller set of a pair needs more left than it would for a partner of its own size.
+    may_be_smaller = F.col("rest") * (100 + percent) >= 2 * percent * F.col("size")
+    merged = merge_lists(scratch.save(shared_lists(posted.where("subset = 0").drop("subset").withColumn("short", may_be_smaller))),
+                         enough_left, compare, scratch, links=by_subset.select(F.col("least.node").alias("a"), F.col("node").alias("b")))
 
     named = nodes.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
