@@ -16,6 +16,7 @@ from churnwatch.columns import ID, LABEL
 from churnwatch.functions import keyed_int, keyed_normal, keyed_uniform, nan_to_null
 from churnwatch.operators.ordering import keyed_positions
 from churnwatch.operators.quantiles import exact_quantiles
+from churnwatch.session import work_dir
 
 
 def _all_cols(df: DataFrame):
@@ -24,12 +25,28 @@ def _all_cols(df: DataFrame):
 
 _COPY = "_copy"
 _COPIES_PER_TASK = 100_000
+_SLOTS = 1 << 20
 
 
 def number_copies(df: DataFrame) -> DataFrame:
     """The same rows with ``_copy``, which counts equal rows from 0.
 
-    Equal rows are counted before the shuffle and written out again after it.
+    Only the rows' hashes are shuffled to find those that repeat.  A row stays
+    where it is unless its hash falls into the slot of a repeated one; at most 2^20
+    slot numbers are broadcast.
+    """
+    tagged = df.withColumn("_slot", F.xxhash64(*_all_cols(df)))
+    slot = F.pmod("_slot", F.lit(_SLOTS))
+    repeated = tagged.groupBy("_slot").count().where("count > 1").select(slot.alias("_slot")).distinct()
+    tagged = tagged.withColumn("_slot", slot)
+    single = tagged.join(F.broadcast(repeated), "_slot", "left_anti")
+    several = tagged.join(F.broadcast(repeated), "_slot", "left_semi").select(*_all_cols(df))
+    return single.select(*_all_cols(df), F.lit(0).cast("bigint").alias(_COPY)).unionByName(_numbered(several))
+
+
+def _numbered(df: DataFrame) -> DataFrame:
+    """Equal rows are counted before the shuffle and written out again after it.
+
     A row with very many copies is written out by several tasks.
     """
     counted = df.groupBy(*_all_cols(df)).agg(F.count("*").alias("_rows"))
@@ -193,12 +210,16 @@ def rule_risk_score(df: DataFrame, spend_p85: float | None = None) -> DataFrame:
 
 def quantile_label(scored: DataFrame, noise: float = 0.55, seed: int = 42, share: float = 0.2,
                    id_col: str = ID) -> DataFrame:
-    """Label the top ``share`` of rows by score plus keyed normal noise.
+    """Label the top ``share`` of rows by score plus normal noise, drawn for every row, copies included.
 
     ``new_label`` is 1 when the signal is at or above the (1 - share) quantile
     of all signals.  Rows without a score are dropped.
     """
-    rows = scored.where(F.col("score").isNotNull())
+    # Stored first: Spark's optimiser would copy the score's long expression into every branch below.
+    path = f"{work_dir(scored.sparkSession, 'labels')}/scored"
+    scored.write.parquet(path)
+    stored = scored.sparkSession.read.schema(scored.schema).parquet(path)
+    rows = number_copies(stored.where(F.col("score").isNotNull()))
     noisy = rows.withColumn("signal", F.col("score") + F.lit(float(noise))
                             * keyed_normal(seed, "label", *_all_cols(rows)))
     cut = exact_quantiles(noisy, ["signal"], [1.0 - share])["signal"]["q"][0]

@@ -35,3 +35,16 @@ def test_copies_get_draws_of_their_own(copies):
 def test_draws_do_not_depend_on_partitions(copies):
     a, b = (sampling.inject_drift(x).groupBy("support_ticket_count", "shifted").count() for x in (copies, copies.repartition(7)))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_unique_rows_are_not_numbered_twice(spark, copies):
+    # 400 equal rows and 3,000 rows that differ from each other.
+    rows = copies.select("customer_id", "region").unionAll(spark.range(3000).selectExpr("cast(id as string)", "null"))
+    numbered = sampling.number_copies(rows)
+    assert numbered.count() == 3400 and numbered.where("region is null and _copy = 0").count() == 3000
+    assert numbered.distinct().count() == 3400
+
+
+def test_labels_draw_noise_for_every_copy(copies):
+    rows = sampling.quantile_label(copies.withColumn("score", F.lit(1.0))).collect()
+    assert len({r["signal"] for r in rows}) == 400 and sum(r["new_label"] for r in rows) == 80
