@@ -9,10 +9,10 @@ from churnwatch.sources.tables import csv_options, read_stored
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None,
                 mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path``, replacing what is there (CSV gets a header, doubles quotes and keeps white space)."""
+    """Write ``df`` to ``path``, replacing what is there (CSV gets a header, doubles quotes and keeps white space and microseconds)."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.options(**csv_options(), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        writer = writer.options(**csv_options(), timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.save(path)
