@@ -36,11 +36,14 @@ def number_copies(df: DataFrame) -> DataFrame:
     slot numbers are broadcast.
     """
     tagged = df.withColumn("_slot", F.xxhash64(*_all_cols(df)))
-    slot = F.pmod("_slot", F.lit(_SLOTS))
+    slot = F.col("_slot").bitwiseAND(F.lit(_SLOTS - 1))
     repeated = tagged.groupBy("_slot").count().where("count > 1").select(slot.alias("_slot")).distinct()
     tagged = tagged.withColumn("_slot", slot)
-    single = tagged.join(F.broadcast(repeated), "_slot", "left_anti")
-    several = tagged.join(F.broadcast(repeated), "_slot", "left_semi").select(*_all_cols(df))
+    # A semi or anti join, or a check for nulls, would move below the input's own projection.  With a hash
+    # of many computed columns in it, the optimizer would then list a constraint for every combination of them.
+    marked = F.broadcast(repeated.withColumn("_repeats", F.lit(True)))
+    single = tagged.join(marked, "_slot", "left").where(F.col("_repeats").isNull())
+    several = tagged.join(marked, "_slot").select(*_all_cols(df))
     return single.select(*_all_cols(df), F.lit(0).cast("bigint").alias(_COPY)).unionByName(_numbered(several))
 
 

@@ -48,3 +48,10 @@ def test_unique_rows_are_not_numbered_twice(spark, copies):
 def test_labels_draw_noise_for_every_copy(copies):
     rows = sampling.quantile_label(copies.withColumn("score", F.lit(1.0))).collect()
     assert len({r["signal"] for r in rows}) == 400 and sum(r["new_label"] for r in rows) == 80
+
+
+def test_many_computed_columns_are_planned_quickly(spark):
+    df = spark.range(40).select(*[F.when(F.col("id") > c, F.col("id") % 2).cast("double").alias(f"c{c}") for c in range(100, 122)])
+    numbered = sampling.number_copies(df)
+    # All rows are equal, as every column is null.
+    assert sorted(r["_copy"] for r in numbered.collect()) == list(range(40))
