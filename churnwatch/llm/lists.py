@@ -54,13 +54,14 @@ def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame
                 links: DataFrame | None = None, order: list[str] = ()) -> DataFrame:
     """(node, component) of all linked nodes.
 
-    ``lists`` comes from ``shared_lists``.  ``may_link`` rules out pairs by their
+    ``lists`` comes from ``shared_lists``; it is stored here, and removed once no longer read.  ``may_link`` rules out pairs by their
     columns, named with the endings ``_a`` and ``_b``; a pair that links must pass in
     one list at least.  ``order`` names columns whose neighbours in a list are the
     likeliest to link.  ``compare`` returns those pairs (a, b) that link.  ``links``
     are known beforehand.
     """
     columns = [c for c in lists.columns if c not in ("key", "lead")]
+    lists = scratch.save(lists)
 
     def side(ending: str, source: str = "") -> list[Column]:
         return [F.col(source + c).alias(f"{c}_{ending}") for c in columns]
@@ -69,14 +70,17 @@ def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame
         chosen = rows.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         return scratch.save(chosen.distinct())
 
-    def still_apart(merged: DataFrame) -> DataFrame:
-        placed = lists.join(merged, "node", "left").select("key", *columns, F.coalesce("component", "node").alias("part"))
-        ends = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q"))
-        return scratch.save(placed.join(ends.where("p <> q").select("key"), "key"))
+    def still_apart(rows: DataFrame, merged: DataFrame) -> DataFrame:
+        """The lists with several components; a list of two nodes is done, as its leader met the other one."""
+        placed = rows.join(merged, "node", "left").select("key", *columns, F.coalesce("component", "node").alias("part"))
+        ends = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n"))
+        left = scratch.save(placed.join(ends.where("p <> q and n > 2").select("key"), "key"))
+        scratch.drop(rows)
+        return left
 
     found = compare(pairs(lists.where("lead.node <> node").select(*side("a", "lead."), *side("b")).where(may_link)))
     links = scratch.save(found.unionAll(links) if links is not None else found)
-    apart = still_apart(connected_components(links, scratch))
+    apart = still_apart(lists, connected_components(links, scratch))
 
     # Every list breaks ties in an order of its own, so a node meets another neighbour in each.
     columns.append("part")
@@ -84,9 +88,11 @@ def merge_lists(lists: DataFrame, may_link: Column, compare: Callable[[DataFrame
     beside = apart.withColumn("before", F.lag(F.struct(*columns)).over(near)).where("before.part <> part")
     links = scratch.save(links.unionAll(compare(pairs(beside.select(*side("a", "before."), *side("b")).where(may_link)))))
     columns.pop()
-    apart = still_apart(connected_components(links, scratch))
+    apart = still_apart(apart, connected_components(links, scratch))
 
     columns.append("part")
     met = apart.select("key", *side("a")).join(apart.select("key", *side("b")), "key").where(
         may_link & (F.col("node_a") < F.col("node_b")) & (F.col("part_a") != F.col("part_b")))
-    return connected_components(scratch.save(links.unionAll(compare(pairs(met)))), scratch)
+    links = scratch.save(links.unionAll(compare(pairs(met))))
+    scratch.drop(apart)
+    return connected_components(links, scratch)

@@ -224,7 +224,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     enough_left = F.least("rest_a", "rest_b") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
     # The smaller set of a pair needs more left than it would for a partner of its own size.
     may_be_smaller = F.col("rest") * (100 + percent) >= 2 * percent * F.col("size")
-    merged = merge_lists(scratch.save(shared_lists(posted.where("subset = 0").drop("subset").withColumn("short", may_be_smaller))),
+    merged = merge_lists(shared_lists(posted.where("subset = 0").drop("subset").withColumn("short", may_be_smaller)),
                          enough_left, compare, scratch, links=by_subset.select(F.col("least.node").alias("a"), F.col("node").alias("b")))
 
     named = nodes.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
