@@ -1,12 +1,16 @@
 """Profiles of the labelled accounts: label shares, histograms, risk by segment, correlations.
 
-Each profile is one aggregate pass; correlations of all column pairs are
-computed from co-moment sums in a single pass, with pairwise deletion of
-missing values.
+Each profile is one aggregate pass; correlations take a second one, in which
+every task adds up the products of all column pairs as one matrix.  A missing value
+leaves out its row only for the pairs of its column.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,32 +51,54 @@ def risk_rate_by_segment(df: DataFrame, segment: str = "customer_segment", label
             .orderBy(F.desc("risk_rate"), F.asc_nulls_first(segment)))
 
 
-def correlation_matrix(df: DataFrame, columns=NUMERIC_COLUMNS + (LABEL,)) -> DataFrame:
-    """Pearson r for every ordered pair over rows where both values are present and finite.
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per task and ordered pair of columns: rows with both values, and the sums of x, x * x and x * y over them."""
+    sums = None
+    for batch in batches:
+        rows = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+        there = np.isfinite(rows)
+        rows, there = np.where(there, rows, 0.0), there.astype(float)
+        found = np.stack((there.T @ there, rows.T @ there, (rows * rows).T @ there, rows.T @ rows))
+        sums = found if sums is None else sums + found
+    if sums is not None:
+        n, x, xx, xy = (part.ravel() for part in sums)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n), pa.array(x), pa.array(xx), pa.array(xy)],
+                                         ["pair", "n", "x", "xx", "xy"])
+
+
+def pair_correlations(df: DataFrame, columns) -> DataFrame:
+    """``rows`` and Pearson's ``r`` of every ordered pair (``column_a``, ``column_b``).
 
-    Each row is exploded into its column pairs and co-moments are aggregated
-    per pair in one pass, so the plan stays small for any number of columns
-    and the aggregation combines map-side.
+    Only rows count where both values are present and finite.  ``r`` is null with
+    fewer than two of them or where a column is constant on them.
     """
     columns = list(columns)
-    clean = df.select(*[finite_or_null(F.col(c).cast("double")).alias(f"_v{i}") for i, c in enumerate(columns)])
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    items = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"_v{i}").alias("x"), F.col(f"_v{j}").alias("y"))
-                                for k, (i, j) in enumerate(pairs)]))
-    long = clean.select(items.alias("p")).select("p.k", "p.x", "p.y")
-    # regr_* aggregates skip rows where either side is null: pairwise deletion.
-    stats = long.groupBy("k").agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("xx"),
-                                  F.regr_syy("y", "x").alias("yy"), F.regr_sxy("y", "x").alias("xy"))
-    # Both orientations of every pair point at the same co-moments.
-    names = [(k, columns[i], columns[j]) for k, (i, j) in enumerate(pairs)]
-    names += [(k, columns[j], columns[i]) for k, (i, j) in enumerate(pairs) if i != j]
-    table = df.sparkSession.createDataFrame(names, "k int, column_a string, column_b string")
-    r = F.when((F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0),
-               F.try_divide(F.col("xy"), F.sqrt(F.col("xx") * F.col("yy"))))
-    r = F.when((F.col("column_a") == F.col("column_b")) & r.isNotNull(), F.lit(1.0)).otherwise(
-        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-    # One row per column pair on both sides of the join.
-    return F.broadcast(table).join(stats, ["k"], "left").select("column_a", "column_b", r.alias("r"))
+    clean = df.select(*[finite_or_null(F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(columns)])
+    # Values are taken from their column's mean, so that large values don't swallow small differences.
+    means = clean.agg(*[F.avg(c).alias(c) for c in clean.columns]).first()
+    centred = clean.select(*[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in clean.columns])
+    sums = centred.mapInArrow(_pair_sums, "pair long, n double, x double, xx double, xy double")
+    sums = sums.groupBy("pair").agg(*[F.sum(c).alias(c) for c in ("n", "x", "xx", "xy")])
+    width = len(columns)
+    names = [(i * width + j, j * width + i, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    names = df.sparkSession.createDataFrame(names, "pair long, mirrored long, column_a string, column_b string")
+    # One row per pair of columns on every side.
+    other = sums.select(F.col("pair").alias("mirrored"), F.col("x").alias("y"), F.col("xx").alias("yy"))
+    pairs = names.join(sums, "pair", "left").join(other, "mirrored", "left")
+    n = F.col("n")
+    spread_x, spread_y = (F.col(f"{c}{c}") - F.col(c) * F.col(c) / n for c in "xy")
+    together = F.col("xy") - F.col("x") * F.col("y") / n
+    # What is left of a constant column's squares is rounding.
+    varied = (spread_x > F.col("xx") * 1e-13) & (spread_y > F.col("yy") * 1e-13)
+    r = F.when(F.col("column_a") == F.col("column_b"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together / F.sqrt(spread_x * spread_y))))
+    return pairs.select("column_a", "column_b", F.coalesce(n, F.lit(0)).cast("bigint").alias("rows"),
+                        F.when(n >= 2, F.when(varied, r)).alias("r"))
+
+
+def correlation_matrix(df: DataFrame, columns=NUMERIC_COLUMNS + (LABEL,)) -> DataFrame:
+    """Pearson's r of every ordered pair of columns."""
+    return pair_correlations(df, columns).select("column_a", "column_b", "r")
 
 
 def top_risk_indicators(corr: DataFrame, label: str = LABEL) -> DataFrame:

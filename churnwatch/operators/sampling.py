@@ -25,6 +25,7 @@ def _all_cols(df: DataFrame):
 
 _COPY = "_copy"
 _COPIES_PER_TASK = 100_000
+_SAMPLE_PER_TASK = 100_000
 _SLOTS = 1 << 20
 
 
@@ -90,10 +91,19 @@ def new_ids(prefix: str, pos) -> F.Column:
 
 def sample_unlabelled(df: DataFrame, rows: int = 750, seed: int = 2026, label: str = LABEL,
                       prefix: str = "NEW-") -> DataFrame:
-    """Exactly min(rows, n) rows without replacement, label dropped, fresh ``NEW-`` ids."""
+    """Exactly min(rows, n) rows without replacement, label dropped, fresh ``NEW-`` ids.
+
+    The rows with the smallest draws are taken.  For a sample that one task can hold, every
+    task sends on only its own smallest draws; a larger one is numbered in parallel.
+    """
     copies = number_copies(df)
-    ranked = keyed_positions(copies, [], keyed_uniform(seed, "sample", *_all_cols(copies)))
-    chosen = ranked.where(F.col("_pos") <= F.lit(rows))
+    draw = keyed_uniform(seed, "sample", *_all_cols(copies))
+    if rows <= _SAMPLE_PER_TASK:
+        order = ["_draw", *_all_cols(copies)]
+        smallest = copies.withColumn("_draw", draw).orderBy(*order).limit(rows)
+        chosen = smallest.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
+    else:
+        chosen = keyed_positions(copies, [], draw).where(F.col("_pos") <= F.lit(rows))
     keep = [c for c in df.columns if c not in (label, ID)]
     return chosen.select(new_ids(prefix, F.col("_pos")).alias(ID), *[F.col(f"`{c}`") for c in keep])
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwatch.columns import ACCOUNT_COLUMNS, ID, LABEL
-from churnwatch.operators import features, profiling, sampling, validation
+from churnwatch.columns import ACCOUNT_COLUMNS, ID, LABEL, MEASURE_COLUMNS
+from churnwatch.operators import features, history, profiling, sampling, validation
 from churnwatch.session import work_dir
 from churnwatch.sources.sinks import write_table
 from churnwatch.sources.tables import Tables, load_accounts as _load, table_path
@@ -102,6 +102,15 @@ def risk_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
     return profiling.risk_rate_by_segment(Tables(spark, root).accounts())
 
 
+def account_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every account's versions over time from the weekly uploads, to look up its state on any past date.
+
+    With the ``path`` of an existing history the uploads are added to it, and late ones correct its versions.
+    """
+    path = path or work_dir(spark, "history")
+    return history.update_history(Tables(spark, root).scoring_batches(), path)
+
+
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return profiling.correlation_matrix(Tables(spark, root).accounts())
 
@@ -294,3 +303,18 @@ FROM c WHERE column_b = 'risk_label' AND column_a <> 'risk_label'"""
 
 STORE_SPLITS_COUNTS_SQL = """
 SELECT risk_label, count(*) AS rows FROM risk_accounts GROUP BY risk_label"""
+
+_VALUES = ", ".join(f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" if c in MEASURE_COLUMNS else c for c in ACCOUNT_COLUMNS)
+_GREATEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in ACCOUNT_COLUMNS)
+_CHANGED = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in ACCOUNT_COLUMNS)
+
+ACCOUNT_HISTORY_SQL = f"""
+WITH x AS (SELECT customer_id, as_of, received_at, {_VALUES} FROM scoring_batches WHERE customer_id IS NOT NULL),
+s AS (SELECT * FROM x QUALIFY row_number() OVER (PARTITION BY customer_id, as_of
+                                                 ORDER BY received_at DESC NULLS LAST, {_GREATEST_FIRST}) = 1),
+c AS (SELECT *, lag(as_of) OVER w IS NULL OR {_CHANGED} AS changed FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY as_of)),
+v AS (SELECT *, sum(changed::INTEGER) OVER (PARTITION BY customer_id ORDER BY as_of) AS version FROM c),
+g AS (SELECT customer_id, version::BIGINT AS version, min(as_of) AS valid_from, count(*) AS snapshots,
+             {", ".join(f"min({c}) AS {c}" for c in ACCOUNT_COLUMNS)} FROM v GROUP BY customer_id, version)
+SELECT customer_id, version, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to,
+       snapshots, {", ".join(ACCOUNT_COLUMNS)} FROM g"""

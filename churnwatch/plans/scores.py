@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwatch.columns import NUMERIC_COLUMNS
 from churnwatch.operators import monitoring, reports
 from churnwatch.session import work_dir
 from churnwatch.sources.sinks import write_partitions
@@ -67,6 +68,15 @@ def monitor_model_quality(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.model_quality(_current(spark, root), t.accounts(), t.scoring_batches())
 
 
+def concept_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload batch, whether account measures still relate to churn as in the training accounts.
+
+    Feature drift alone can't tell: a column may keep its values and lose its meaning.
+    """
+    t = Tables(spark, root)
+    return monitoring.concept_drift(t.accounts(), t.scoring_batches())
+
+
 # Reference SQL (DuckDB) of the jobs above; the tests compare each job with it.
 
 _BAND = ("CASE WHEN risk_probability >= 0.65 THEN 'high' WHEN risk_probability >= 0.35 THEN 'medium' "
@@ -187,3 +197,20 @@ rated AS (
 SELECT batch_id, as_of, scored_rows, disputed_rows, labelled_rows, observed_rate, mean_probability, precision, recall, f1, roc_auc,
        roc_auc - lag(roc_auc) OVER (ORDER BY as_of NULLS LAST, batch_id) AS roc_auc_change
 FROM rated"""
+
+_FINITE = "CASE WHEN isfinite({c}::DOUBLE) THEN {c}::DOUBLE END"
+_PEARSON = """CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+       THEN greatest(-1.0, least(1.0, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)))) END"""
+
+CONCEPT_DRIFT_SQL = f"""
+WITH outcomes AS (SELECT customer_id, min(risk_label) AS y FROM risk_accounts GROUP BY customer_id
+                  HAVING min(risk_label) = max(risk_label)),
+trained AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, {_FINITE.format(c=c)} AS x, risk_label AS y FROM risk_accounts" for c in NUMERIC_COLUMNS)}),
+uploaded AS ({" UNION ALL ".join(f"SELECT batch_id, '{c}' AS feature, {_FINITE.format(c=c)} AS x, y FROM scoring_batches LEFT JOIN outcomes USING (customer_id)" for c in NUMERIC_COLUMNS)}),
+t AS (SELECT feature, regr_count(y, x) AS m, {_PEARSON} AS r FROM trained GROUP BY feature),
+b AS (SELECT batch_id, feature, regr_count(y, x) AS n, {_PEARSON} AS r FROM uploaded GROUP BY batch_id, feature)
+SELECT batch_id, feature, n AS labelled_rows, t.r AS training_correlation, b.r AS batch_correlation,
+       b.r - t.r AS correlation_change,
+       CASE WHEN n > 3 AND m > 3 AND abs(b.r) < 1 AND abs(t.r) < 1
+            THEN (atanh(b.r) - atanh(t.r)) / sqrt(1.0::DOUBLE / (n::BIGINT - 3) + 1.0::DOUBLE / (m::BIGINT - 3)) END AS z_score
+FROM b JOIN t USING (feature)"""

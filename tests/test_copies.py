@@ -55,3 +55,12 @@ def test_many_computed_columns_are_planned_quickly(spark):
     numbered = sampling.number_copies(df)
     # All rows are equal, as every column is null.
     assert sorted(r["_copy"] for r in numbered.collect()) == list(range(40))
+
+
+def test_small_and_large_samples_take_the_same_rows(spark, sf0001, monkeypatch):
+    accounts = Tables(spark, sf0001).accounts()
+    accounts = accounts.unionByName(accounts.limit(50))
+    small = sampling.sample_unlabelled(accounts, rows=200).collect()
+    monkeypatch.setattr(sampling, "_SAMPLE_PER_TASK", 0)
+    large = sampling.sample_unlabelled(accounts, rows=200).collect()
+    assert len(small) == 200 and sorted(map(str, small)) == sorted(map(str, large))
