@@ -32,10 +32,10 @@ def learn_turns(turns: DataFrame, conversation_col: str = "conv_id", turn_col: s
                 text_col: str = "text") -> dict[str, np.ndarray]:
     """How roles follow each other and how long they speak, counted over all known turns.
 
-    Turns of other or null roles are left out.  With no turns at all, every role
+    Turns of other or null roles, or without a conversation, are left out.  With no turns at all, every role
     is as likely as the next.
     """
-    known = turns.where(F.col(role_col).isin(*ROLES)).select(conversation_col, turn_col, role_col, text_col)
+    known = turns.where(F.col(role_col).isin(*ROLES) & F.col(conversation_col).isNotNull()).select(conversation_col, turn_col, role_col, text_col)
     order = Window.partitionBy(conversation_col).orderBy(turn_col, role_col, text_col)
     lines = F.split(F.coalesce(text_col, F.lit("")), "\n")
     counted = known.select(F.col(role_col).alias("role"), F.lag(role_col).over(order).alias("before"), F.size(lines).alias("lines"),

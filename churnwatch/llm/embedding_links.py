@@ -172,17 +172,21 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     Vectors of one label link at a cosine of ``threshold`` or more.  Null and zero
     vectors, vectors with null or non-finite values, and vectors without a label
     or an id link with nothing; so do vectors of different lengths.  Equal
-    vectors are compared once.  Repeated ids must not occur.
+    vectors are compared once.  Every row is a vector of its own, also where rows or
+    ids repeat, and gives one row.
     """
     spark = vectors.sparkSession
     scratch = Scratch(spark, "embedding_links")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                           F.col(label_col).cast("string").alias("label"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    usable = usable.withColumn("label", F.concat_ws("/", F.size("vector").cast("string"), "label"))
-    equal = scratch.save(usable.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    units = scratch.save(equal.select(F.col("first").alias("id"), "label", "copies", "vector").mapInArrow(
+    comparable = F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
+    comparable = F.coalesce(comparable, F.lit(False))
+    usable = rows.where(comparable).withColumn("label", F.concat_ws("/", F.size("vector").cast("string"), "label"))
+    # Different vectors may share an id, so the search names them by their values.
+    equal = scratch.save(usable.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+                         .withColumn("key", F.xxhash64("label", "vector")))
+    units = scratch.save(equal.select(F.col("key").alias("id"), "label", "copies", "vector").mapInArrow(
         _unit_vectors, "id long, label string, copies long, unit array<double>"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -237,10 +241,11 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
 
     cells = _cells(merged.join(units, F.col("node") == F.col("id")), "component", parts)
     counted = cells.mapInArrow(_count_links(threshold), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-    known = equal.join(counted, F.col("first") == F.col("id"), "left").join(merged, F.col("first") == F.col("node"), "left").select(
-        F.col("label").alias("l"), F.col("vector").alias("v"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "first").alias("component_id"))
+    smallest = merged.join(equal, F.col("node") == F.col("key")).groupBy("component").agg(F.min("first").alias("smallest"))
+    known = equal.join(counted, F.col("key") == F.col("id"), "left").join(merged.join(smallest, "component"), F.col("key") == F.col("node"), "left")
+    known = known.select(F.col("label").alias("l"), F.col("vector").alias("v"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                         F.coalesce("smallest", "first").alias("component_id"))
     linked = usable.join(known, (F.col("label") == F.col("l")) & (F.col("vector") == F.col("v"))).select("id", "n_links", "component_id")
-    return rows.select("id").join(linked, "id", "left").select(
-        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id")).withColumn("kept", F.col("component_id") == F.col(id_col))
+    alone = rows.where(~comparable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    return linked.unionAll(alone).select(F.col("id").alias(id_col), F.col("n_links").cast("long").alias("n_links"), "component_id",
+                                         (F.col("component_id") == F.col("id")).alias("kept"))

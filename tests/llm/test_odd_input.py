@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from churnwatch.llm import line_dedup, quality_classifier, quality_rules, sentencepiece_codec
+from churnwatch.llm import embedding_links, line_dedup, quality_classifier, quality_rules, sentencepiece_codec
 
 LABELS = "doc_id long, quality int"
 
@@ -28,3 +28,15 @@ def test_columns_may_have_any_name(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     decoded = sentencepiece_codec.decode_tokens(sentencepiece_codec.encode_texts(docs, model, chunk=4), model)
     assert {(r["text"], r["_text"], r["_key"], r["_id"]) for r in decoded.collect()} == {("one two\nthree", "x", "k", 7), ("One two", "y", "k", 8)}
+
+
+def test_repeated_embeddings_give_a_row_each(spark):
+    a, b, c = [1.0, 0.0, 0.1], [1.0, 0.0, 0.2], [0.0, 1.0, 0.0]
+    # Equal rows, one id with two different vectors, and rows that link with nothing.
+    rows = [(5, a, 1), (5, a, 1), (7, b, 1), (3, c, 1), (3, a, 1), (9, None, 1), (9, None, 1), (None, a, 1), (4, [None, 1.0, 0.0], 1), (8, a, None)]
+    got = embedding_links.embedding_components(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
+        (5, 3, 3, False), (5, 3, 3, False), (3, 3, 3, True), (7, 3, 3, False), (3, 0, 3, True), (9, 0, 9, True), (9, 0, 9, True),
+        (None, 0, None, None), (4, 0, 4, True), (8, 0, 8, True)]))
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
+    assert embedding_links.embedding_components(none).count() == 0
