@@ -2,15 +2,14 @@
 
 Numeric columns: decile edges fitted on the baseline, right-closed bins, PSI
 of the bin shares.  Categorical columns: PSI of category shares with nulls as
-'missing'.  The baseline is reduced to a handful of edges and shares on the
-driver; current rows are binned with literal expressions and counted in one
-aggregate per group (batch), so there is no join against the row data and a
-hot batch is combined map-side.
+'missing'.  Only the bin edges are kept on the driver; a column may have any
+number of categories, so their shares stay in tables.  Current rows are binned with
+literal expressions and counted in one aggregate per group (batch), so there is
+no join against the row data and a hot batch is combined map-side.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +19,7 @@ from pyspark.sql.types import NumericType
 from churnwatch.columns import CATEGORICAL_COLUMNS, ID, LABEL, NUMERIC_COLUMNS
 from churnwatch.functions import finite_or_null, sql_double
 from churnwatch.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, exact_quantiles
+from churnwatch.session import work_dir
 
 DECILES = [i / 10 for i in range(11)]
 FLOOR = 1e-6
@@ -38,12 +38,6 @@ def severity_expr(psi: Column) -> Column:
             .otherwise(F.lit("low")))
 
 
-def psi_term(c: float, b: float) -> float:
-    c = min(max(c, FLOOR), 1.0)
-    b = min(max(b, FLOOR), 1.0)
-    return (c - b) * math.log(c / b)
-
-
 def _psi_term_col(c: Column, b: Column) -> Column:
     c = F.least(F.greatest(c, F.lit(FLOOR)), F.lit(1.0))
     b = F.least(F.greatest(b, F.lit(FLOOR)), F.lit(1.0))
@@ -145,19 +139,18 @@ def edges_table(spark: SparkSession, edges: dict[str, NumericEdges]) -> DataFram
     return spark.createDataFrame(rows, "feature string, edges array<double>, fallback boolean")
 
 
-def numeric_baseline(edges: dict[str, NumericEdges]) -> "DriftBaseline":
-    shares = {}
-    for c, e in edges.items():
-        if e.usable:
-            for j, n in enumerate(e.base_counts):
-                shares[(c, str(j))] = n / e.base_n
-    return DriftBaseline(edges, (), shares)
+_SHARES = "feature string, key string, b double"
+
+
+def numeric_shares(spark: SparkSession, edges: dict[str, NumericEdges]) -> DataFrame:
+    """The baseline's share of every bin of the usable columns."""
+    bins = [(c, str(j), n / e.base_n) for c, e in edges.items() if e.usable for j, n in enumerate(e.base_counts)]
+    return spark.createDataFrame(bins, _SHARES)
 
 
 def numeric_psi(current: DataFrame, edges: dict[str, NumericEdges]) -> DataFrame:
     """(feature, psi_score) for every numeric column; 0 when the baseline or current side has too few values."""
-    base = numeric_baseline(edges)
-    psi = psi_from_long_counts(long_counts(current, edges, [], []), base, [])
+    psi = psi_from_long_counts(long_counts(current, edges, [], []), edges, numeric_shares(current.sparkSession, edges), [])
     names = current.sparkSession.createDataFrame([(c,) for c in edges], "feature string")
     # One row per numeric column on both sides.
     return (names.join(F.broadcast(psi), ["feature"], "left")
@@ -173,26 +166,27 @@ def category_counts(df: DataFrame, columns, group_cols=()) -> DataFrame:
             .groupBy(*group_cols, "feature", "category").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def _shares(counts: DataFrame, group_cols, name: str) -> DataFrame:
-    w = Window.partitionBy(*group_cols, "feature")
-    return counts.select(*group_cols, "feature", "category",
-                         (F.col("rows") / F.sum("rows").over(w)).alias(name))
+def _shares(df: DataFrame, columns, name: str) -> DataFrame:
+    # Every row has exactly one category per column, missing values included.
+    return category_counts(df, columns).select("feature", "category", (F.col("rows") / F.lit(df.count())).alias(name))
+
+
+def _sum_terms(term: Column) -> Column:
+    """The sum of PSI terms, which is the same in whatever order they are added."""
+    return F.sum(term.cast("decimal(28,22)")).cast("double")
 
 
 def category_shift(baseline: DataFrame, current: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
     """Per (feature, category) on either side: both shares (0.0 where absent), change and the feature's PSI."""
-    base = _shares(category_counts(baseline, columns), [], "b")
-    cur = _shares(category_counts(current, columns), [], "c")
+    base = _shares(baseline, columns, "b")
+    cur = _shares(current, columns, "c")
     both = base.join(cur, ["feature", "category"], "full_outer")
     b = F.coalesce(F.col("b"), F.lit(0.0))
     c = F.coalesce(F.col("c"), F.lit(0.0))
     term = _psi_term_col(F.coalesce(F.col("c"), F.lit(FLOOR)), F.coalesce(F.col("b"), F.lit(FLOOR)))
     rows = both.select("feature", "category", b.alias("reference_value"), c.alias("current_value"),
                        (c - b).alias("absolute_change"), term.alias("_term"))
-    # Terms are added in category order, so every evaluation gives the same PSI.
-    items = F.array_sort(F.collect_list(F.struct("category", "_term")))
-    psi = rows.groupBy("feature").agg(
-        F.aggregate(items, F.lit(0.0), lambda acc, x: acc + x["_term"]).alias("psi_score"))
+    psi = rows.groupBy("feature").agg(_sum_terms(F.col("_term")).alias("psi_score"))
     return rows.join(psi, ["feature"]).drop("_term")
 
 
@@ -201,23 +195,6 @@ def categorical_psi(baseline: DataFrame, current: DataFrame, columns=CATEGORICAL
     return shift.groupBy("feature").agg(F.first("psi_score").alias("psi_score"))
 
 
-@dataclass
-class CategoryBaseline:
-    """Baseline category shares, small by construction (one row per observed category)."""
-
-    shares: dict  # (feature, category) -> share
-    columns: tuple
-
-    def constant(self, feature: str) -> float:
-        """PSI contribution if the current side had none of the baseline's categories."""
-        return sum(psi_term(FLOOR, s) for (f, _), s in self.shares.items() if f == feature)
-
-
-def fit_category_baseline(baseline: DataFrame, columns=CATEGORICAL_COLUMNS) -> CategoryBaseline:
-    rows = _shares(category_counts(baseline, columns), [], "b").collect()
-    return CategoryBaseline({(r["feature"], r["category"]): r["b"] for r in rows}, tuple(columns))
-
-
 def mean_shift(baseline: DataFrame, current: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     """Means of finite non-null values on both sides, their difference and the relative change."""
     def means(df):
@@ -361,63 +338,52 @@ def long_counts(df: DataFrame, edges, categorical, group_cols) -> DataFrame:
 
 @dataclass
 class DriftBaseline:
-    """Baseline shares per (feature, key) for every account column, with numeric edges."""
+    """Numeric edges, and the path of a table with the baseline's share of every (feature, key)."""
 
     edges: dict
     categorical: tuple
-    shares: dict  # (feature, key) -> share
+    path: str
 
-    def constant(self, feature: str) -> float:
-        keys = sorted(k for f, k in self.shares if f == feature)
-        return sum(psi_term(FLOOR, self.shares[(feature, k)]) for k in keys)
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        rows = [(f, k, float(s)) for (f, k), s in sorted(self.shares.items())] or [("", "", 0.0)]
-        return spark.createDataFrame(rows, "feature string, key string, b double")
+    def shares(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_SHARES).parquet(self.path)
 
 
 def fit_drift_baseline(baseline: DataFrame, numeric=NUMERIC_COLUMNS, categorical=CATEGORICAL_COLUMNS,
                        exact: bool = True) -> DriftBaseline:
-    edges = fit_numeric_edges(baseline, numeric, exact=exact)
-    shares = dict(numeric_baseline(edges).shares)
-    cats = fit_category_baseline(baseline, categorical)
-    shares.update(cats.shares)
-    return DriftBaseline(edges, tuple(categorical), shares)
+    """Shares are written as a table, since a column may have any number of categories."""
+    spark = baseline.sparkSession
+    edges = fit_numeric_edges(baseline, numeric, exact=exact) if numeric else {}
+    shares = numeric_shares(spark, edges)
+    if categorical:
+        shares = shares.unionAll(_shares(baseline, categorical, "b"))
+    path = f"{work_dir(spark, 'drift_baseline')}/shares"
+    shares.write.parquet(path)
+    return DriftBaseline(edges, tuple(categorical), path)
 
 
-def psi_from_long_counts(counts: DataFrame, base: DriftBaseline, group_cols) -> DataFrame:
-    """(group..., feature, kind, current_rows, psi_score) from long counts.
+def psi_from_long_counts(counts: DataFrame, edges: dict[str, NumericEdges], shares: DataFrame, group_cols) -> DataFrame:
+    """(group..., feature, kind, psi_score) from long counts.
 
     PSI = K + sum over the group's keys of [term(c, b) - term(floor, b)], K the
-    sum of term(floor, b) over the baseline's keys; terms are added in key order
-    so the result does not depend on how the counts were produced.
+    sum of term(floor, b) over the baseline's keys.
     """
-    spark = counts.sparkSession
     group_cols = list(group_cols)
     valid = counts.where(F.col("key").isNotNull())
-    w_tot = valid.groupBy(*group_cols, "feature").agg(F.sum("rows").alias("_n"))
-    # The baseline table has one row per bin or observed category of each column.
-    joined = (valid.join(w_tot, [*group_cols, "feature"])
-              .join(F.broadcast(base.table(spark)), ["feature", "key"], "left"))
-    c = F.col("rows") / F.col("_n")
-    b = F.col("b")
-    delta = F.when(b.isNull(), _psi_term_col(c, F.lit(FLOOR))).otherwise(
-        _psi_term_col(c, b) - _psi_term_col(F.lit(FLOOR), b))
-    items = joined.select(*group_cols, "feature", "kind", F.struct(F.col("key"), delta.alias("d")).alias("item"))
-    # A few dozen keys per (group, feature) at most: bins or categories.
-    per = items.groupBy(*group_cols, "feature", "kind").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    total = F.aggregate(F.col("items"), F.lit(0.0), lambda acc, x: acc + x["d"])
-    names = list(base.edges) + list(base.categorical)
-    const = F.create_map(*[x for f in names for x in (F.lit(f), F.lit(base.constant(f)))])
-    usable = F.create_map(*[x for f in names
-                            for x in (F.lit(f), F.lit(base.edges[f].usable if f in base.edges else True))])
-    psi = F.when(usable[F.col("feature")], const[F.col("feature")] + total).otherwise(F.lit(0.0))
-    return per.select(*group_cols, "feature", "kind", psi.alias("psi_score"))
+    sizes = valid.groupBy(*group_cols, "feature").agg(F.sum("rows").alias("_n"))
+    joined = valid.join(sizes, [*group_cols, "feature"]).join(shares, ["feature", "key"], "left")
+    b, floor = F.col("b"), F.lit(FLOOR)
+    share = F.col("rows") / F.col("_n")
+    delta = F.when(b.isNull(), _psi_term_col(share, floor)).otherwise(_psi_term_col(share, b) - _psi_term_col(floor, b))
+    sums = joined.groupBy(*group_cols, "feature", "kind").agg(_sum_terms(delta).alias("_delta"))
+    absent = shares.groupBy("feature").agg(_sum_terms(_psi_term_col(floor, b)).alias("_absent"))
+    unusable = [f for f, e in edges.items() if not e.usable]
+    psi = F.when(F.col("feature").isin(unusable), F.lit(0.0)).otherwise(F.coalesce("_absent", F.lit(0.0)) + F.col("_delta"))
+    return sums.join(absent, "feature", "left").select(*group_cols, "feature", "kind", psi.alias("psi_score"))
 
 
 def drift_rows(counts: DataFrame, base: DriftBaseline, group_cols, rows_per_group: DataFrame) -> DataFrame:
     """PSI rows per group and account column with severity and the group's row count."""
-    psi = psi_from_long_counts(counts, base, group_cols)
+    psi = psi_from_long_counts(counts, base.edges, base.shares(counts.sparkSession), group_cols)
     names = list(base.edges) + list(base.categorical)
     kinds = {f: ("numeric" if f in base.edges else "categorical") for f in names}
     # Every account column gets a row, including numeric columns without current values.

@@ -85,3 +85,16 @@ def test_drift_by_batch_matches_single_batch(spark):
     assert len(by) == 2 * (len(NUMERIC_COLUMNS) + len(CATEGORICAL_COLUMNS))
     assert by[("b2", "support_ticket_count")] == pytest.approx(1.553640, abs=1e-6)
     assert by[("b1", "support_ticket_count")] == pytest.approx(0.0, abs=1e-12)
+
+
+def test_free_spellings_are_compared_in_full(spark):
+    # Made-up regions: 50,000 spellings, every second of them twice as frequent in the batch.
+    rows = spark.range(50_000).select(F.format_string("region %d", "id").alias("region"), "id")
+    twice = rows.select("region", F.explode(F.sequence(F.lit(0), F.col("id") % 2)).alias("copy"))
+    low, high = 1 / 75_000, 2 / 75_000
+    expected = 25_000 * sum((x - 1 / 50_000) * math.log(x / (1 / 50_000)) for x in (low, high))
+    assert _psi(drift.categorical_psi(rows, twice, ["region"]))["region"] == pytest.approx(expected, rel=1e-9)
+    base = drift.fit_drift_baseline(rows.select("region"), [], ["region"])
+    counts = drift.long_counts(twice.withColumn("batch_id", F.lit("b")), base.edges, base.categorical, ["batch_id"])
+    sizes = spark.createDataFrame([("b", 75_000)], "batch_id string, current_rows long")
+    assert drift.drift_rows(counts, base, ["batch_id"], sizes).first()["psi_score"] == pytest.approx(expected, rel=1e-9)
