@@ -78,7 +78,7 @@ def _ngrams(width: int) -> Callable:
     return run
 
 
-def _ngram_ranks(texts: DataFrame, width: int) -> np.ndarray:
+def _ngram_ranks(texts: DataFrame, width: int, scratch: Scratch) -> np.ndarray:
     """A byte per slot of n-grams, higher where one is in many sets: 4 MB whatever the input.
 
     N-grams are counted over all texts.  The ranks set the order in which sets post
@@ -88,7 +88,7 @@ def _ngram_ranks(texts: DataFrame, width: int) -> np.ndarray:
     slot = F.col("key").bitwiseAND(F.lit(_SLOTS - 1)).cast("int").alias("slot")
     frequent = counted.where(F.col("count") >= _FREQUENT).groupBy(slot).agg(F.log2(F.max("count")).cast("int").alias("rank"))
     ranks = np.zeros(_SLOTS, np.uint8)
-    table = frequent.toArrow()
+    table = scratch.fetch(frequent)
     ranks[table["slot"].to_numpy()] = table["rank"].to_numpy()
     return ranks
 
@@ -198,7 +198,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     nodes = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("first"))
     sizes = sets.where(F.col("size").between(1, _LARGEST_SUBSET_SIZE)).groupBy("size").count()
     limit = subset_limit({r["size"]: r["count"] for r in sizes.collect()}, percent)
-    ranks = spark.sparkContext.broadcast(_ngram_ranks(texts.select("text"), width))
+    ranks = spark.sparkContext.broadcast(_ngram_ranks(texts.select("text"), width, scratch))
 
     posted = scratch.save(texts.select("text").mapInArrow(_postings(width, percent, limit, ranks),
                                                           "key long, subset int, node long, size long, rest long"))
