@@ -103,6 +103,18 @@ def test_near_lines_match_all_pairs(spark, similarity):
     assert {r["doc_id"] for r in got if r["removed_lines"]} == {k for k, part in want.items() if part != k}
 
 
+def test_lists_made_in_rounds_lose_no_link_and_leave_few_tables(spark, monkeypatch):
+    # Invented lines: each differs from the next in two words, so links of both rounds make one group.
+    lines = [" ".join(BASE[k: k + 12]) for k in range(5)] + ["one line like no other"]
+    monkeypatch.setattr(line_dedup, "_WORDS_AT_ONCE", 50)
+    monkeypatch.setattr(line_dedup, "_MOST_ROUNDS", 2)
+    scratch = Scratch(spark, "rounds")
+    found = line_dedup.repeated_lines(_docs(spark, lines), scratch, "doc_id", "text", 0.8)
+    assert {r["id"] for r in found.collect()} == {1, 2, 3, 4}
+    # The different lines and one table of groups a round.
+    assert len(os.listdir(scratch.root)) == 3
+
+
 def test_archives_read_back_and_refer_to_the_smallest_page(spark):
     pages = spark.createDataFrame([(3, "http://a/\r\nb", "same"), (1, None, "same"), (2, "u", None), (4, "u", ""), (5, "u", "é" * 200_000)],
                                   "page_id long, url string, html string")
